@@ -50,24 +50,19 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only a local session may
-    fall back to a fresh temporary folder (and records it in the session), since
-    a machine-local folder is not visible to the executors of a cluster.
+    The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder set
+    on the context).  Only a local session may fall back to a fresh temporary
+    folder, since a machine-local folder is not visible to the executors of a
+    cluster.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-        )
-    path = tempfile.mkdtemp(prefix="spotgrid-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="spotgrid-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

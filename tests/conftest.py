@@ -8,12 +8,10 @@ from spotgrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="spotgrid-tests", shuffle_partitions=8)
+    folder = tempfile.mkdtemp(prefix="spotgrid-test-")
+    session = build_session(master="local[4]", app_name="spotgrid-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="spotgrid-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
