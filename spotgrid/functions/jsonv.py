@@ -8,7 +8,7 @@ null gives a variant null, recognised by ``is_variant_null``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.numbers import parse_float, python_float_text
@@ -26,6 +26,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Return ``df`` unchanged, but computed before any later filter.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a filter on a column derived from a parsed JSON value would
+    parse (and derive) it again.  A one-row generator per input row is a
+    point filters cannot cross, so every row is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def is_object_text(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed and is a JSON object (cheap: looks at the first token only)."""
     return parsed.isNotNull() & F.coalesce(text.rlike(_OBJECT_TEXT), F.lit(False))
@@ -36,9 +47,12 @@ def field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f'$["{key}"]', "variant")
 
 
-def value_kind(x: Column) -> Column:
-    """JSON kind of a variant value: missing, null, string, number, boolean, object or array."""
-    t = F.schema_of_variant(x)
+def value_kind(x: Column, t: Column | None = None) -> Column:
+    """JSON kind of a variant value: missing, null, string, number, boolean, object or array.
+
+    ``t`` may pass a precomputed ``schema_of_variant(x)`` (see :func:`with_fields`).
+    """
+    t = F.schema_of_variant(x) if t is None else t
     return (
         F.when(x.isNull(), F.lit(MISSING))
         .when(F.is_variant_null(x), F.lit(NULL))
@@ -51,17 +65,31 @@ def value_kind(x: Column) -> Column:
     )
 
 
-def as_text(x: Column) -> Column:
+def with_fields(df: DataFrame, v: str, keys: list[str], prefix: str = "_") -> DataFrame:
+    """Add, for each key, its value (``<prefix>x_<key>``) and kind (``<prefix>k_<key>``).
+
+    Each is computed once per row in its own projection, so expressions that
+    use a field several times stay small enough for code generation.
+    """
+    df = df.select("*", *[field(F.col(v), k).alias(f"{prefix}x_{k}") for k in keys])
+    df = df.select("*", *[F.schema_of_variant(F.col(f"{prefix}x_{k}")).alias(f"{prefix}t_{k}") for k in keys])
+    return df.select("*", *[
+        value_kind(F.col(f"{prefix}x_{k}"), F.col(f"{prefix}t_{k}")).alias(f"{prefix}k_{k}") for k in keys
+    ])
+
+
+def as_text(x: Column, kind: Column | None = None) -> Column:
     """The string held by a variant, NULL for any other kind."""
-    return F.when(value_kind(x) == STRING, F.try_variant_get(x, "$", "string"))
+    kind = value_kind(x) if kind is None else kind
+    return F.when(kind == STRING, F.try_variant_get(x, "$", "string"))
 
 
-def as_number(x: Column, allow_bool: bool = False) -> Column:
+def as_number(x: Column, allow_bool: bool = False, kind: Column | None = None) -> Column:
     """Double of a JSON number or of numeric text (nan and inf included), else NULL.
 
     With ``allow_bool`` true and false read as 1.0 and 0.0, as ``float()`` does.
     """
-    kind = value_kind(x)
+    kind = value_kind(x) if kind is None else kind
     out = F.when(kind == NUMBER, F.try_variant_get(x, "$", "double")).when(
         kind == STRING, parse_float(F.try_variant_get(x, "$", "string"))
     )
@@ -70,14 +98,15 @@ def as_number(x: Column, allow_bool: bool = False) -> Column:
     return out
 
 
-def python_text(x: Column) -> Column:
+def python_text(x: Column, t: Column | None = None) -> Column:
     """The value as Python's ``str()`` prints the decoded JSON value.
 
     Missing and null print as None, booleans as True/False, integers as digits
     and fractional numbers as Python floats (7.5, 60000.0).  Nested objects and
-    arrays fall back to their JSON text.
+    arrays fall back to their JSON text.  ``t`` may pass a precomputed
+    ``schema_of_variant(x)``.
     """
-    t = F.schema_of_variant(x)
+    t = F.schema_of_variant(x) if t is None else t
     is_int = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
     return (
         F.when(x.isNull() | F.is_variant_null(x), F.lit("None"))

@@ -35,41 +35,25 @@ def parse_float(text: Column) -> Column:
 def python_float_text(x: Column) -> Column:
     """Text of a double as Python's ``repr(float)`` prints it (60000.0, 1e+16, 1e-05, nan, inf).
 
-    Spark prints the same shortest digits but switches to exponent notation at
-    other magnitudes, so the exponent form is rebuilt from its digits.
+    Both Spark and Python print the shortest round-trip digits; they differ in
+    when they switch to exponent notation (Python: below 1e-4 and from 1e16)
+    and in its spelling, which is rebuilt here.
     """
+    ax = F.abs(x)
     s = x.cast("string")
-    is_exp = s.contains("E")
-    mantissa = F.substring_index(s, "E", 1)
+    mantissa = F.regexp_replace(F.substring_index(s, "E", 1), r"\.0$", "")
     exponent = F.substring_index(s, "E", -1).try_cast("int")
-    negative = mantissa.startswith("-")
-    digits_raw = F.regexp_replace(mantissa, r"[-.]", "")
-    digits = F.regexp_replace(digits_raw, r"(?<=[0-9])0+$", "")
-    n = F.length(digits)
-    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
-    # positional form for exponents in [-4, 16)
-    int_part = F.rpad(digits, F.greatest(exponent + 1, n), "0")
-    frac = F.when(n > exponent + 1, F.substring(digits, exponent + 2, 1 << 20)).otherwise(F.lit("0"))
-    positional_big = F.concat(F.substring(int_part, F.lit(1), exponent + 1), F.lit("."), frac)
-    positional_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     scientific = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, 1 << 20))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    exp_text = F.concat(
-        sign,
-        F.when((exponent >= 0) & (exponent < 16), positional_big)
-        .when((exponent < 0) & (exponent >= -4), positional_small)
-        .otherwise(scientific),
+        mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(exponent).cast("string"),
     )
+    plain = F.regexp_replace(x.cast("decimal(38,22)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+    positional = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
+        F.when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(is_exp, exp_text)
+        .when(s.contains("E") & ((ax >= 1e16) | (ax < 1e-4)), scientific)
+        .when(s.contains("E"), positional)
         .otherwise(s)
     )
