@@ -47,29 +47,31 @@ def field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f'$["{key}"]', "variant")
 
 
+_NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
+
+
 def value_kind(x: Column, t: Column | None = None) -> Column:
     """JSON kind of a variant value: missing, null, string, number, boolean, object or array.
 
     ``t`` may pass a precomputed ``schema_of_variant(x)`` (see :func:`with_fields`).
+    The kind is the leading word of the type (``OBJECT<...>``, ``DECIMAL(p,s)``).
     """
     t = F.schema_of_variant(x) if t is None else t
+    word = F.substring_index(F.substring_index(t, "<", 1), "(", 1)
     return (
         F.when(x.isNull(), F.lit(MISSING))
         .when(F.is_variant_null(x), F.lit(NULL))
-        .when(t == "STRING", F.lit(STRING))
-        .when(t == "BOOLEAN", F.lit(BOOLEAN))
-        .when(t.startswith("OBJECT"), F.lit(OBJECT))
-        .when(t.startswith("ARRAY"), F.lit(ARRAY))
-        .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(NUMBER))
-        .otherwise(F.lower(t))
+        .when(word.isin(*_NUMBER_TYPES), F.lit(NUMBER))
+        .otherwise(F.lower(word))
     )
 
 
 def with_fields(df: DataFrame, v: str, keys: list[str], prefix: str = "_") -> DataFrame:
-    """Add, for each key, its value (``<prefix>x_<key>``) and kind (``<prefix>k_<key>``).
+    """Add, for each key of the object in column ``v``: its value (``<prefix>x_<key>``),
+    type (``<prefix>t_<key>``) and kind (``<prefix>k_<key>``).
 
     Each is computed once per row in its own projection, so expressions that
-    use a field several times stay small enough for code generation.
+    use a field several times stay small and compile fast.
     """
     df = df.select("*", *[field(F.col(v), k).alias(f"{prefix}x_{k}") for k in keys])
     df = df.select("*", *[F.schema_of_variant(F.col(f"{prefix}x_{k}")).alias(f"{prefix}t_{k}") for k in keys])
@@ -78,6 +80,31 @@ def with_fields(df: DataFrame, v: str, keys: list[str], prefix: str = "_") -> Da
     ])
 
 
+def fx(key: str, prefix: str = "_") -> Column:
+    """Value column of ``key`` added by :func:`with_fields`."""
+    return F.col(f"{prefix}x_{key}")
+
+
+def fk(key: str, prefix: str = "_") -> Column:
+    """Kind column of ``key`` added by :func:`with_fields`."""
+    return F.col(f"{prefix}k_{key}")
+
+
+def text_of(key: str, prefix: str = "_") -> Column:
+    """Text value of ``key`` (NULL unless it is a string), from :func:`with_fields` columns."""
+    return as_text(fx(key, prefix), fk(key, prefix))
+
+
+def number_of(key: str, allow_bool: bool = False, prefix: str = "_") -> Column:
+    """Numeric value of ``key`` as :func:`as_number` reads it, from :func:`with_fields` columns."""
+    return as_number(fx(key, prefix), allow_bool, fk(key, prefix))
+
+
+def drop_fields(df: DataFrame, prefix: str = "_") -> DataFrame:
+    """Remove the columns added by :func:`with_fields`."""
+    return df.drop(*[c for c in df.columns if c.startswith((f"{prefix}x_", f"{prefix}t_", f"{prefix}k_"))])
+
+
 def as_text(x: Column, kind: Column | None = None) -> Column:
     """The string held by a variant, NULL for any other kind."""
     kind = value_kind(x) if kind is None else kind

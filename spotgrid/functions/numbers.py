@@ -18,16 +18,19 @@ _DIGITS = r"[0-9](?:_?[0-9])*"
 _DECIMAL = (
     rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )
-_INF = r"^(?i)[+-]?inf(?:inity)?$"
-_NAN = r"^(?i)[+-]?nan$"
+_NAN_SPELLINGS = ["nan", "+nan", "-nan"]
+_INF_SPELLINGS = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF_SPELLINGS = ["-inf", "-infinity"]
 
 
 def parse_float(text: Column) -> Column:
     """Double value of ``text`` as ``float(text)`` reads it, else null."""
     s = strip_space(text)
+    low = F.lower(s)
     return (
-        F.when(s.rlike(_NAN), F.lit(float("nan")))
-        .when(s.rlike(_INF), F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        F.when(low.isin(*_NAN_SPELLINGS), F.lit(float("nan")))
+        .when(low.isin(*_INF_SPELLINGS), F.lit(float("inf")))
+        .when(low.isin(*_NEG_INF_SPELLINGS), F.lit(float("-inf")))
         .when(s.rlike(_DECIMAL), F.regexp_replace(s, "_", "").try_cast("double"))
     )
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import HASHED_KEYS, message_event_id, stable_event_id
 from spotgrid.functions.jsonv import (
-    ARRAY, BOOLEAN, MISSING, NULL, NUMBER, STRING, as_map, as_number, as_text, field,
-    evaluate_once, is_object_text, parse, value_kind, with_fields,
+    ARRAY, BOOLEAN, MISSING, NULL, NUMBER, STRING, as_map, as_number, evaluate_once, fk, fx,
+    is_object_text, number_of, parse, text_of, value_kind, with_fields,
 )
 from spotgrid.functions.numbers import python_float_text
 from spotgrid.functions.text import clean_area, strip_space
 from spotgrid.functions.time import hours_between, parse_hour_text
-from spotgrid.operators.records import project_by_topic
+from spotgrid.operators.records import FACT_KEYS, project_by_topic
 from spotgrid.schemas import PRICE_TOPIC, PRODUCTION_TOPIC
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -39,8 +39,13 @@ REJECT_NULL, REJECT_INVALID, REJECT_NOT_OBJECT = "null value", "invalid JSON", "
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical rows."""
-    return msgs.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset).
+
+    Copies of a message are identical rows, so a plain ``distinct`` removes
+    them: it runs as a hash aggregation with map-side de-duplication, cheaper
+    than keeping the first row per key.
+    """
+    return msgs.distinct()
 
 
 def decode(msgs: DataFrame) -> DataFrame:
@@ -59,8 +64,8 @@ def ingest_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     same ids.  Returns ``(rows, rejects)``.
     """
     ok = F.col("is_object")
-    proj = project_by_topic(F.col("topic"), F.col("v"))
-    rows = decoded.where(ok).select(
+    proj = project_by_topic(F.col("topic"))
+    rows = with_fields(decoded.where(ok), "v", FACT_KEYS).select(
         F.col("topic").alias("source"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -178,9 +183,9 @@ def validate_messages(msgs: DataFrame) -> DataFrame:
 
 def validated_fact_rows(validated: DataFrame) -> DataFrame:
     """Accepted messages as fact rows under their content id, SpotPriceDKK stored as a number."""
-    acc = validated.where(F.col("reason").isNull())
-    proj = project_by_topic(F.col("topic"), F.col("v"))
-    dkk = dkk_number(field(F.col("v"), "SpotPriceDKK"))
+    acc = with_fields(validated.where(F.col("reason").isNull()), "v", FACT_KEYS + ["SpotPriceDKK"])
+    proj = project_by_topic(F.col("topic"))
+    dkk = dkk_number(fx("SpotPriceDKK"), fk("SpotPriceDKK"))
 
     def rewrite(key: Column, value: Column) -> Column:
         return F.when((key == "SpotPriceDKK") & (F.col("topic") == PRICE_TOPIC), dkk.cast("variant")).otherwise(value)
@@ -246,9 +251,9 @@ def payload_key_inventory(msgs: DataFrame) -> DataFrame:
 def area_spelling_variants(msgs: DataFrame) -> DataFrame:
     """Every raw PriceArea text of the two topics with its cleaned code and message count."""
     dec = decode(distinct_messages(msgs.where(F.col("topic").isin(*TOPICS)))).where(F.col("is_object"))
-    raw = as_text(field(F.col("v"), "PriceArea"))
+    dec = with_fields(dec, "v", ["PriceArea"])
     return (
-        dec.select(raw.alias("raw_area")).where(F.col("raw_area").isNotNull())
+        dec.select(text_of("PriceArea").alias("raw_area")).where(F.col("raw_area").isNotNull())
         .groupBy("raw_area").agg(F.count("*").alias("n_messages"))
         .select("raw_area", clean_area(F.col("raw_area")).alias("clean_area"), "n_messages")
     )
@@ -277,10 +282,11 @@ def late_arrivals(msgs: DataFrame, lateness_hours: float = 24.0) -> DataFrame:
     prices arrive early and have negative lateness.
     """
     dec = decode(distinct_messages(msgs.where(F.col("topic").isin(*TOPICS)))).where(F.col("is_object"))
-    hour = parse_hour_text(as_text(field(F.col("v"), "HourUTC")))
+    dec = with_fields(dec, "v", ["HourUTC", "PriceArea"])
+    hour = parse_hour_text(text_of("HourUTC"))
     rows = dec.select(
         "topic",
-        clean_area(as_text(field(F.col("v"), "PriceArea"))).alias("area"),
+        clean_area(text_of("PriceArea")).alias("area"),
         hours_between(F.col("broker_ts"), hour).alias("lateness"),
     ).where(F.col("lateness").isNotNull())
     return rows.groupBy("topic", "area").agg(
@@ -300,17 +306,19 @@ def price_hour_versions(msgs: DataFrame) -> DataFrame:
     so it runs as a partial aggregation.
     """
     dec = decode(distinct_messages(msgs.where(F.col("topic") == PRICE_TOPIC))).where(F.col("is_object"))
-    v = F.col("v")
-    area_text = as_text(field(v, "PriceArea"))
+    dec = with_fields(dec, "v", ["PriceArea", "HourUTC", "SpotPriceEUR", "SpotPriceDKK"])
+    area_text = text_of("PriceArea")
     rows = dec.select(
         clean_area(area_text).alias("area"),
-        parse_hour_text(as_text(field(v, "HourUTC"))).alias("hour"),
+        parse_hour_text(text_of("HourUTC")).alias("hour"),
         F.struct(
             F.col("broker_ts"), F.col("partition"), F.col("offset"),
-            as_number(field(v, "SpotPriceEUR")).alias("spot_price_eur"),
-            as_number(field(v, "SpotPriceDKK")).alias("spot_price_dkk"),
+            number_of("SpotPriceEUR").alias("spot_price_eur"),
+            number_of("SpotPriceDKK").alias("spot_price_dkk"),
         ).alias("win"),
-    ).where(area_text.isNotNull() & (strip_space(area_text) != "") & F.col("hour").isNotNull())
+        area_text.alias("_area_text"),
+    ).where(F.col("_area_text").isNotNull() & (strip_space(F.col("_area_text")) != "")
+            & F.col("hour").isNotNull()).drop("_area_text")
     return rows.groupBy("area", "hour").agg(F.max("win").alias("win"), F.count("*").alias("versions"))
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import random_event_id
-from spotgrid.functions.jsonv import as_text, field
+from spotgrid.functions.jsonv import text_of, with_fields
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text, utc_date
 from spotgrid.operators.records import (
-    cleaned_json, drop_reason, is_nonempty_object, project_by_topic, unwrap_fields,
+    FACT_KEYS, add_drop_reason, cleaned_json, is_nonempty_object, project_by_topic, unwrap_fields,
 )
 from spotgrid.schemas import TOPIC_OF_DATASET
 from spotgrid.sources.api import response_records
@@ -34,7 +34,7 @@ def topic_of(dataset_col):
 def _cleaned(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     rec = response_records(responses, keep_empty=keep_empty)
     rec = rec.withColumn("_r", unwrap_fields(F.col("element")))
-    return rec.withColumn("dropped_by", drop_reason(F.col("_r")))
+    return add_drop_reason(rec, "_r")
 
 
 def clean_records(responses: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ def api_range_sample(
     """
     start_ts, end_ts = F.lit(_utc(start)), F.lit(_utc(end))
     rec = response_records(responses.where(F.col("dataset") == dataset))
-    rec = rec.select(unwrap_fields(F.col("element")).alias("_r"))
+    rec = with_fields(rec.select(unwrap_fields(F.col("element")).alias("_r")), "_r", ["HourUTC", "PriceArea"])
     rec = rec.select(
-        parse_hour_text(as_text(field(F.col("_r"), "HourUTC"))).alias("hour_utc"),
-        as_text(field(F.col("_r"), "PriceArea")).alias("price_area"),
+        parse_hour_text(text_of("HourUTC")).alias("hour_utc"),
+        text_of("PriceArea").alias("price_area"),
         F.to_json("_r").alias("record"),
     )
     rec = rec.where((F.col("hour_utc") >= start_ts) & (F.col("hour_utc") < end_ts)).distinct()
@@ -129,17 +129,17 @@ def backfill_rows(responses: DataFrame) -> DataFrame:
     rec = rec.select(
         "response_id", "position", topic_of(F.col("dataset")).alias("source"), "_r"
     ).where(F.col("source").isNotNull())
-    r = F.col("_r")
-    projected = project_by_topic(F.col("source"), r)
-    hour = F.replace(as_text(field(r, "HourUTC")), F.lit(" "), F.lit("T"))
+    rec = with_fields(rec, "_r", FACT_KEYS)
+    projected = project_by_topic(F.col("source"))
+    hour = F.replace(text_of("HourUTC"), F.lit(" "), F.lit("T"))
     return rec.select(
         "response_id", "position", random_event_id().alias("event_id"),
         parse_hour_text(hour).alias("timestamp"),
         "source",
-        clean_area(as_text(field(r, "PriceArea"))).alias("price_area"),
+        clean_area(text_of("PriceArea")).alias("price_area"),
         projected["production_type"], projected["production_mwh"], projected["co2_per_kwh"],
         projected["spot_price_eur"],
-        cleaned_json(r).alias("payload"),
+        cleaned_json(F.col("_r")).alias("payload"),
     )
 
 

@@ -1,7 +1,7 @@
 """Record-level transforms shared by the batch producer, backfill and stream ingest.
 
 * :func:`unwrap_fields` - use the ``fields`` object when a record has one.
-* :func:`clean_record` - the producer's cleaner: drop empty records and
+* :func:`add_drop_reason` and :func:`cleaned_json` - the producer's cleaner: drop empty records and
   records without a text area, with a non-text hour or with a bad price;
   strip and upper-case the area and put ``T`` into the hour; keep every other
   key as it is.
@@ -11,11 +11,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.jsonv import (
-    BOOLEAN, MISSING, NUMBER, STRING, as_map, as_number, as_text, field, value_kind,
+    BOOLEAN, MISSING, NUMBER, STRING, as_map, field, fk, number_of, text_of, with_fields,
 )
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text
@@ -27,9 +27,8 @@ DROP_EMPTY, DROP_AREA, DROP_HOUR, DROP_PRICE = "empty", "area", "hour", "price"
 
 def unwrap_fields(element: Column) -> Column:
     """The value of key ``fields`` when ``element`` is an object holding it, else ``element``."""
-    m = as_map(element)
-    has_fields = F.coalesce(F.map_contains_key(m, F.lit("fields")), F.lit(False))
-    return F.when(has_fields, field(element, "fields")).otherwise(element)
+    inner = field(element, "fields")  # SQL NULL unless element is an object with that key
+    return F.when(inner.isNotNull(), inner).otherwise(element)
 
 
 def is_nonempty_object(record: Column) -> Column:
@@ -37,36 +36,44 @@ def is_nonempty_object(record: Column) -> Column:
     return m.isNotNull() & (F.size(m) > 0)
 
 
-def drop_reason(record: Column) -> Column:
-    """First cleaning rule the record fails ('empty', 'area', 'hour', 'price'), or NULL when kept.
+CLEAN_KEYS = ["PriceArea", "HourUTC", "SpotPriceEUR"]
+FACT_KEYS = ["HourUTC", "PriceArea", "ProductionType", "Production_MWh", "CO2PerkWh", "SpotPriceEUR"]
+
+
+def add_drop_reason(df: DataFrame, record: str, name: str = "dropped_by") -> DataFrame:
+    """Add the first cleaning rule the record in column ``record`` fails, or NULL when it is kept.
 
     * empty - null, ``{}`` or not an object;
     * area  - ``PriceArea`` missing, null, empty, false, zero or not text;
     * hour  - ``HourUTC`` present but not text;
     * price - ``SpotPriceEUR`` present and null, not a number, boolean or
       numeric text, or below zero (zero and NaN pass).
+
+    Also adds the :func:`with_fields` columns of the cleaned keys.
     """
-    area = field(record, "PriceArea")
-    hour_kind = value_kind(field(record, "HourUTC"))
-    price = field(record, "SpotPriceEUR")
-    price_kind = value_kind(price)
-    price_value = as_number(price, allow_bool=True)
-    area_text = as_text(area)
+    df = with_fields(df, record, CLEAN_KEYS)
+    df = df.withColumn("_area_text", text_of("PriceArea")).withColumn(
+        "_price_value", number_of("SpotPriceEUR", allow_bool=True))
+    hour_kind, price_kind = fk("HourUTC"), fk("SpotPriceEUR")
+    price_value, area_text = F.col("_price_value"), F.col("_area_text")
     bad_price = (price_kind != MISSING) & (
         ~price_kind.isin(NUMBER, STRING, BOOLEAN) | price_value.isNull() | (price_value < 0)
     )
-    return (
-        F.when(~is_nonempty_object(record), F.lit(DROP_EMPTY))
-        .when(area_text.isNull() | (area_text == ""), F.lit(DROP_AREA))
+    # A record that is not a non-empty object has no text area, so the
+    # costlier shape test only runs for records that already fail on the area.
+    reason = (
+        F.when(area_text.isNull() | (area_text == ""),
+               F.when(~is_nonempty_object(F.col(record)), F.lit(DROP_EMPTY)).otherwise(F.lit(DROP_AREA)))
         .when((hour_kind != MISSING) & (hour_kind != STRING), F.lit(DROP_HOUR))
         .when(bad_price, F.lit(DROP_PRICE))
     )
+    return df.withColumn(name, reason)
 
 
 def cleaned_json(record: Column) -> Column:
     """The record as JSON with ``PriceArea`` stripped and upper-cased and spaces in ``HourUTC`` made ``T``.
 
-    Only meaningful for records :func:`drop_reason` keeps; every other key is unchanged.
+    Only meaningful for records the cleaner keeps; every other key is unchanged.
     """
     def rewrite(key: Column, value: Column) -> Column:
         text = F.try_variant_get(value, "$", "string")
@@ -79,8 +86,8 @@ def cleaned_json(record: Column) -> Column:
     return F.to_json(F.transform_values(as_map(record), rewrite))
 
 
-def project_by_topic(topic: Column, record: Column) -> dict[str, Column]:
-    """Fact-table columns of a record by topic, as {name: column}.
+def project_by_topic(topic: Column, prefix: str = "_") -> dict[str, Column]:
+    """Fact-table columns of a record by topic, as {name: column}, from ``with_fields(df, ..., FACT_KEYS)``.
 
     Production topic fills production_type (text only), production_mwh and
     co2_per_kwh; price topic fills spot_price_eur; the other feed's columns
@@ -91,11 +98,11 @@ def project_by_topic(topic: Column, record: Column) -> dict[str, Column]:
     is_prod = topic == PRODUCTION_TOPIC
     is_price = topic == PRICE_TOPIC
     cols = {
-        "timestamp": parse_hour_text(as_text(field(record, "HourUTC"))),
-        "price_area": as_text(field(record, "PriceArea")),
-        "production_type": F.when(is_prod, as_text(field(record, "ProductionType"))),
-        "production_mwh": F.when(is_prod, as_number(field(record, "Production_MWh"))),
-        "co2_per_kwh": F.when(is_prod, as_number(field(record, "CO2PerkWh"))),
-        "spot_price_eur": F.when(is_price, as_number(field(record, "SpotPriceEUR"))),
+        "timestamp": parse_hour_text(text_of("HourUTC", prefix)),
+        "price_area": text_of("PriceArea", prefix),
+        "production_type": F.when(is_prod, text_of("ProductionType", prefix)),
+        "production_mwh": F.when(is_prod, number_of("Production_MWh", prefix=prefix)),
+        "co2_per_kwh": F.when(is_prod, number_of("CO2PerkWh", prefix=prefix)),
+        "spot_price_eur": F.when(is_price, number_of("SpotPriceEUR", prefix=prefix)),
     }
     return {name: c.alias(name) for name, c in cols.items()}

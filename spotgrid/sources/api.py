@@ -16,8 +16,8 @@ from spotgrid.functions.jsonv import parse
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id (copies are identical rows)."""
-    return responses.select("response_id", "dataset", "body").dropDuplicates(["response_id"])
+    """One row per response_id (copies are identical rows, so ``distinct`` removes them)."""
+    return responses.select("response_id", "dataset", "body").distinct()
 
 
 def response_records(responses: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotgrid.operators import producer as P
-from spotgrid.operators.records import cleaned_json, drop_reason
+from spotgrid.operators.records import add_drop_reason, cleaned_json, unwrap_fields
 from spotgrid.plans import producer as PJ
 from spotgrid.schemas import API_RESPONSES
 from spotgrid.sources.api import api_envelope_scan
@@ -50,10 +50,8 @@ CLEANER_CASES = [
 
 
 def test_cleaner_cases(spark):
-    from spotgrid.operators.records import unwrap_fields
-    df = _records(spark, [c[0] for c in CLEANER_CASES])
-    r = unwrap_fields(F.col("v"))
-    got = df.select("t", drop_reason(r).alias("reason"), cleaned_json(r).alias("c")).collect()
+    df = _records(spark, [c[0] for c in CLEANER_CASES]).withColumn("r", unwrap_fields(F.col("v")))
+    got = add_drop_reason(df, "r", "reason").select("t", "reason", cleaned_json(F.col("r")).alias("c")).collect()
     for (text, reason, cleaned), row in zip(CLEANER_CASES, got):
         assert row.t == text
         assert row.reason == reason, text
@@ -62,10 +60,8 @@ def test_cleaner_cases(spark):
 
 
 def test_fields_wrapper_is_unwrapped(spark):
-    from spotgrid.operators.records import unwrap_fields
-    df = _records(spark, ['{"fields":{"PriceArea":"dk1"}}'])
-    r = unwrap_fields(F.col("v"))
-    row = df.select(drop_reason(r).alias("reason"), cleaned_json(r).alias("c")).first()
+    df = _records(spark, ['{"fields":{"PriceArea":"dk1"}}']).withColumn("r", unwrap_fields(F.col("v")))
+    row = add_drop_reason(df, "r", "reason").select("reason", cleaned_json(F.col("r")).alias("c")).first()
     assert row.reason is None and json.loads(row.c) == {"PriceArea": "DK1"}
 
 
