@@ -75,3 +75,15 @@ def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_distinct_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_distinct_hours(_facts(spark, tables_dir))
+
+
+def price_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day hourly spot price forecast per area."""
+    from spotgrid.operators.forecast import price_forecast
+    return price_forecast(_facts(spark, tables_dir))
+
+
+def production_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day hourly production forecast per area and production type."""
+    from spotgrid.operators.forecast import production_forecast
+    return production_forecast(_facts(spark, tables_dir))
