@@ -75,6 +75,7 @@ def ingest_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("value").alias("payload"),
         "broker_ts",
     )
+    rows = evaluate_once(rows)
     reason = (
         F.when(F.col("value").isNull(), F.lit(REJECT_NULL))
         .when(F.col("v").isNull(), F.lit(REJECT_INVALID))
@@ -253,7 +254,7 @@ def area_spelling_variants(msgs: DataFrame) -> DataFrame:
     dec = decode(distinct_messages(msgs.where(F.col("topic").isin(*TOPICS)))).where(F.col("is_object"))
     dec = with_fields(dec, "v", ["PriceArea"])
     return (
-        dec.select(text_of("PriceArea").alias("raw_area")).where(F.col("raw_area").isNotNull())
+        evaluate_once(dec.select(text_of("PriceArea").alias("raw_area"))).where(F.col("raw_area").isNotNull())
         .groupBy("raw_area").agg(F.count("*").alias("n_messages"))
         .select("raw_area", clean_area(F.col("raw_area")).alias("clean_area"), "n_messages")
     )
@@ -288,7 +289,8 @@ def late_arrivals(msgs: DataFrame, lateness_hours: float = 24.0) -> DataFrame:
         "topic",
         clean_area(text_of("PriceArea")).alias("area"),
         hours_between(F.col("broker_ts"), hour).alias("lateness"),
-    ).where(F.col("lateness").isNotNull())
+    )
+    rows = evaluate_once(rows).where(F.col("lateness").isNotNull())
     return rows.groupBy("topic", "area").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("lateness") > lateness_hours).alias("n_late"),
@@ -317,8 +319,9 @@ def price_hour_versions(msgs: DataFrame) -> DataFrame:
             number_of("SpotPriceDKK").alias("spot_price_dkk"),
         ).alias("win"),
         area_text.alias("_area_text"),
-    ).where(F.col("_area_text").isNotNull() & (strip_space(F.col("_area_text")) != "")
-            & F.col("hour").isNotNull()).drop("_area_text")
+    )
+    kept = F.col("_area_text").isNotNull() & (strip_space(F.col("_area_text")) != "") & F.col("hour").isNotNull()
+    rows = evaluate_once(rows).where(kept).drop("_area_text")
     return rows.groupBy("area", "hour").agg(F.max("win").alias("win"), F.count("*").alias("versions"))
 
 

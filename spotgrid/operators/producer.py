@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import random_event_id
-from spotgrid.functions.jsonv import text_of, with_fields
+from spotgrid.functions.jsonv import evaluate_once, text_of, with_fields
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text, utc_date
 from spotgrid.operators.records import (
@@ -113,7 +113,7 @@ def api_range_sample(
         text_of("PriceArea").alias("price_area"),
         F.to_json("_r").alias("record"),
     )
-    rec = rec.where((F.col("hour_utc") >= start_ts) & (F.col("hour_utc") < end_ts)).distinct()
+    rec = evaluate_once(rec).where((F.col("hour_utc") >= start_ts) & (F.col("hour_utc") < end_ts)).distinct()
     return rec.orderBy(
         F.col("hour_utc").desc(), F.col("price_area").asc_nulls_last(), F.col("record").asc()
     ).limit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.jsonv import (
-    BOOLEAN, MISSING, NUMBER, STRING, as_map, field, fk, number_of, text_of, with_fields,
+    BOOLEAN, MISSING, NUMBER, STRING, as_map, evaluate_once, field, fk, number_of, text_of, with_fields,
 )
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text
@@ -27,8 +27,8 @@ DROP_EMPTY, DROP_AREA, DROP_HOUR, DROP_PRICE = "empty", "area", "hour", "price"
 
 def unwrap_fields(element: Column) -> Column:
     """The value of key ``fields`` when ``element`` is an object holding it, else ``element``."""
-    inner = field(element, "fields")  # SQL NULL unless element is an object with that key
-    return F.when(inner.isNotNull(), inner).otherwise(element)
+    # SQL NULL unless element is an object with that key; a JSON null inside stays (and is dropped later)
+    return F.coalesce(field(element, "fields"), element)
 
 
 def is_nonempty_object(record: Column) -> Column:
@@ -67,7 +67,7 @@ def add_drop_reason(df: DataFrame, record: str, name: str = "dropped_by") -> Dat
         .when((hour_kind != MISSING) & (hour_kind != STRING), F.lit(DROP_HOUR))
         .when(bad_price, F.lit(DROP_PRICE))
     )
-    return df.withColumn(name, reason)
+    return evaluate_once(df.withColumn(name, reason))
 
 
 def cleaned_json(record: Column) -> Column:

@@ -16,8 +16,12 @@ from spotgrid.functions.jsonv import parse
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id (copies are identical rows, so ``distinct`` removes them)."""
-    return responses.select("response_id", "dataset", "body").distinct()
+    """One row per response_id (copies are identical rows).
+
+    Keyed on the id alone: bodies reach hundreds of KB and would make poor
+    hash-aggregation keys.
+    """
+    return responses.select("response_id", "dataset", "body").dropDuplicates(["response_id"])
 
 
 def response_records(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
