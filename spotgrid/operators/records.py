@@ -106,3 +106,19 @@ def project_by_topic(topic: Column, prefix: str = "_") -> dict[str, Column]:
         "spot_price_eur": F.when(is_price, number_of("SpotPriceEUR", prefix=prefix)),
     }
     return {name: c.alias(name) for name, c in cols.items()}
+
+
+def union_feeds(*feeds: DataFrame, source_col: str = "source") -> DataFrame:
+    """Stack differently shaped feeds into one fact-shaped frame (UNION ALL by name).
+
+    Columns a feed lacks are null-padded; each feed must already carry its
+    ``source`` tag, so rows stay traceable to the topic they came from.
+    """
+    if not feeds:
+        raise ValueError("union_feeds needs at least one feed")
+    out = feeds[0]
+    for feed in feeds[1:]:
+        out = out.unionByName(feed, allowMissingColumns=True)
+    if source_col not in out.columns:
+        raise ValueError(f"feeds must carry a {source_col!r} column")
+    return out

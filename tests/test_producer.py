@@ -153,3 +153,13 @@ def test_publish_and_backfill_write_their_outputs(spark, odd):
     assert joined.where(F.col("source") != F.col("topic")).count() == 0
     bad = facts.where((F.col("source") == "elspot_topic") & F.col("production_mwh").isNotNull())
     assert bad.count() == 0
+
+
+def test_union_feeds_pads_missing_columns(spark):
+    from spotgrid.operators.records import union_feeds
+    prices = spark.createDataFrame([("elspot_topic", "DK1", 10.0)], "source string, price_area string, spot_price_eur double")
+    prod = spark.createDataFrame([("declaration_topic", "DK1", "Wind", 5.0)],
+                                 "source string, price_area string, production_type string, production_mwh double")
+    rows = sorted(map(tuple, union_feeds(prices, prod).select(
+        "source", "price_area", "spot_price_eur", "production_type", "production_mwh").collect()))
+    assert rows == [("declaration_topic", "DK1", None, "Wind", 5.0), ("elspot_topic", "DK1", 10.0, None, None)]
