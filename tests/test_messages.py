@@ -219,3 +219,14 @@ def test_validated_ingest_writes_facts_and_quarantine(spark, odd):
     total = MS.distinct_messages(read_topic_messages(spark, odd)).count()
     assert out.count() == total
     assert out.where(F.col("reason").isNull() == F.col("stable_id").isNull()).count() == 0
+
+
+def test_accepted_rows_store_dkk_as_number(spark):
+    df = _msgs(spark, [("elspot_topic", _with(SpotPriceDKK=" 12.5 ")), ("elspot_topic", _with(SpotPriceDKK=True)),
+                       ("declaration_topic", json.dumps({"PriceArea": "DK1", "HourUTC": "2022-05-01T00:00:00",
+                                                         "ProductionType": "Wind", "Production_MWh": "7"}))])
+    rows = {r.msg_offset: r for r in MS.validated_fact_rows(MS.validate_messages(df)).collect()}
+    assert json.loads(rows[0].payload)["SpotPriceDKK"] == 12.5 and rows[0].spot_price_dkk == 12.5
+    assert json.loads(rows[1].payload)["SpotPriceDKK"] == 1.0
+    assert rows[2].production_mwh == 7.0 and rows[2].spot_price_dkk is None
+    assert rows[0].event_id == pyref.stable_id(json.loads(_with(SpotPriceDKK=" 12.5 ")), "elspot_topic")
