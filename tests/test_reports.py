@@ -1,4 +1,4 @@
-"""Newest rows, top-k and time-series reports against reference SQL."""
+"""Newest rows, top-k and time-series reports against DuckDB SQL of the same result."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_matches_duckdb_sql(spark, request, folder, job, sql, ordered):
     tables_dir = request.getfixturevalue(folder)
     df = job(spark, tables_dir)
     cols, expected = duckdb_rows(sql, tables_dir)
