@@ -260,6 +260,21 @@ def area_spelling_variants(msgs: DataFrame) -> DataFrame:
     )
 
 
+def production_type_spelling_variants(msgs: DataFrame) -> DataFrame:
+    """Every raw ProductionType text of the production topic with its case-folded form and message count.
+
+    Types are stored as given, so ``wind`` and ``Wind`` form separate groups
+    in every production report; this lists the spellings that would merge.
+    """
+    dec = decode(distinct_messages(msgs.where(F.col("topic") == PRODUCTION_TOPIC))).where(F.col("is_object"))
+    dec = with_fields(dec, "v", ["ProductionType"])
+    return (
+        evaluate_once(dec.select(text_of("ProductionType").alias("raw_type"))).where(F.col("raw_type").isNotNull())
+        .groupBy("raw_type").agg(F.count("*").alias("n_messages"))
+        .select("raw_type", F.lower(strip_space(F.col("raw_type"))).alias("folded_type"), "n_messages")
+    )
+
+
 def duplicate_deliveries(msgs: DataFrame) -> DataFrame:
     """Message keys seen in two or more rows, with the number of copies."""
     return msgs.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)

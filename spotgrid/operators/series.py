@@ -247,3 +247,26 @@ WITH p AS (SELECT price_area AS area, "timestamp" AS hour, AVG(spot_price_eur) A
      q AS (SELECT price_area AS area, "timestamp" AS hour, SUM(production_mwh) AS total_production
            FROM market_records WHERE {_OK.format(c='production_mwh')} AND {_LOC} GROUP BY 1, 2)
 SELECT area, hour, avg_price, n_prices, total_production FROM p JOIN q USING (area, hour)"""
+
+
+def area_price_convergence(facts: DataFrame, area_a: str = "DK1", area_b: str = "DE",
+                           tolerance: float = 0.005) -> DataFrame:
+    """Per UTC day: hours with prices in both areas, hours where they clear at the same price, and the share.
+
+    Two areas are coupled in an hour when their mean prices differ by less
+    than ``tolerance`` (half a cent by default); built on
+    :func:`area_price_spread`, so no self-join.
+    """
+    spread = area_price_spread(facts, area_a, area_b)
+    return spread.groupBy(utc_date(F.col("hour")).alias("date")).agg(
+        F.count("*").alias("n_hours"),
+        F.count_if(F.abs(F.col("spread")) < tolerance).alias("n_converged"),
+    ).select("date", "n_hours", "n_converged", (F.col("n_converged") / F.col("n_hours")).alias("share"))
+
+
+AREA_PRICE_CONVERGENCE_SQL = f"""
+WITH s AS ({AREA_PRICE_SPREAD_SQL})
+SELECT CAST(timezone('UTC', hour) AS DATE) AS date, COUNT(*) AS n_hours,
+       COUNT(*) FILTER (WHERE abs(spread) < 0.005) AS n_converged,
+       COUNT(*) FILTER (WHERE abs(spread) < 0.005) / COUNT(*) AS share
+FROM s GROUP BY 1"""

@@ -87,3 +87,9 @@ def production_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day hourly production forecast per area and production type."""
     from spotgrid.operators.forecast import production_forecast
     return production_forecast(_facts(spark, tables_dir))
+
+
+def area_price_convergence_job(spark: SparkSession, tables_dir: str, area_a: str = "DK1",
+                               area_b: str = "DE") -> DataFrame:
+    """Daily share of hours in which two areas clear at the same price."""
+    return S.area_price_convergence(_facts(spark, tables_dir), area_a, area_b)

@@ -126,6 +126,14 @@ def test_profiles_brute_force(spark, request, folder):
     got = {r.raw_area: (r.clean_area, r.n_messages)
            for r in MS.area_spelling_variants(read_topic_messages(spark, tables_dir)).collect()}
     assert got == {a: (a.strip().upper(), n) for a, n in spell.items()}
+    # production type spellings
+    types = {}
+    for (t, _, _), (row, doc, ok) in msgs.items():
+        if t == "declaration_topic" and ok and isinstance(doc.get("ProductionType"), str):
+            types[doc["ProductionType"]] = types.get(doc["ProductionType"], 0) + 1
+    got = {r.raw_type: (r.folded_type, r.n_messages)
+           for r in MS.production_type_spelling_variants(read_topic_messages(spark, tables_dir)).collect()}
+    assert got == {k: (k.strip().lower(), n) for k, n in types.items()}
     # key inventory
     inv = {}
     for (t, _, _), (row, doc, ok) in msgs.items():
