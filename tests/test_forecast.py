@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spotgrid.functions.time import utc_date, utc_hour
+from spotgrid.functions.time import utc_hour
 from spotgrid.operators.forecast import price_forecast, production_forecast
 from spotgrid.schemas import MARKET_RECORDS
 from spotgrid.sources.tables import read_market_records
