@@ -7,15 +7,15 @@ values seen at hour h by the share n_h / (n_h + ``shrink``), where n_h counts
 those values.  Hours with little history stay near the overall median; a
 well-observed daily cycle (solar production, evening price peaks) shows
 through.  Medians come from ``percentile_approx`` summaries, which merge
-across tasks, so no series is ever gathered in one place; everything else is
-grouping and joins with per-series rows.
+across tasks, so no raw series is ever gathered in one place; the last day of
+a series is a window over its hourly aggregates.
 
 The forecast day is the day after the last day with data for each series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.time import date_start, utc_date, utc_hour
@@ -34,8 +34,9 @@ def seasonal_forecast(hourly: DataFrame, keys: list[str], value: str, days: int
     """
     hour_of_day = F.floor((F.unix_micros("hour") % 86_400_000_000) / 3_600_000_000)
     rows = hourly.withColumn("date", utc_date(F.col("hour"))).withColumn("hod", hour_of_day)
-    last = rows.groupBy(*keys).agg(F.max("date").alias("last_date"))
-    recent = rows.join(last, keys).where(F.col("date") > F.date_sub(F.col("last_date"), days))
+    # the series' last day, over its aggregated hourly rows (hours of history, not raw rows)
+    rows = rows.withColumn("last_date", F.max("date").over(Window.partitionBy(*keys)))
+    recent = rows.where(F.col("date") > F.date_sub(F.col("last_date"), days))
     level = recent.groupBy(*keys, "last_date").agg(
         F.percentile_approx(value, 0.5, ACCURACY).alias("level"))
     profile = recent.groupBy(*keys, "last_date", "hod").agg(
