@@ -34,46 +34,57 @@ def top_price_hours_job(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def intraday_price_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread and variability of prices within each day and area."""
     return S.intraday_price_volatility(_facts(spark, tables_dir))
 
 
 def production_mix_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each production type's volume and share of its day and area."""
     return S.production_mix_share(_facts(spark, tables_dir))
 
 
 def co2_intensity_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production-weighted CO2 intensity per day and area."""
     return S.co2_intensity_daily(_facts(spark, tables_dir))
 
 
 def negative_price_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative price observations and hours per area."""
     return S.negative_price_hours(_facts(spark, tables_dir))
 
 
 def price_hour_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly price coverage per area: hours expected, present and missing."""
     return S.price_hour_gaps(_facts(spark, tables_dir))
 
 
 def rolling_7day_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean price per area with its trailing seven-day mean."""
     return S.rolling_7day_price(_facts(spark, tables_dir))
 
 
 def cumulative_production_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily production per area with its running total."""
     return S.cumulative_production(_facts(spark, tables_dir))
 
 
 def area_price_spread_job(spark: SparkSession, tables_dir: str, area_a: str = "DK1", area_b: str = "DE") -> DataFrame:
+    """Hourly price difference between two areas."""
     return S.area_price_spread(_facts(spark, tables_dir), area_a, area_b)
 
 
 def hourly_supply_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean price beside total production, per area and hour."""
     return S.hourly_supply_price(_facts(spark, tables_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile price per area."""
     return S.approx_price_quantiles(_facts(spark, tables_dir))
 
 
 def approx_distinct_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct priced hours per area."""
     return S.approx_distinct_hours(_facts(spark, tables_dir))
 
 
