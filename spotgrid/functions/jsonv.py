@@ -100,11 +100,6 @@ def number_of(key: str, allow_bool: bool = False, prefix: str = "_") -> Column:
     return as_number(fx(key, prefix), allow_bool, fk(key, prefix))
 
 
-def drop_fields(df: DataFrame, prefix: str = "_") -> DataFrame:
-    """Remove the columns added by :func:`with_fields`."""
-    return df.drop(*[c for c in df.columns if c.startswith((f"{prefix}x_", f"{prefix}t_", f"{prefix}k_"))])
-
-
 def as_text(x: Column, kind: Column | None = None) -> Column:
     """The string held by a variant, NULL for any other kind."""
     kind = value_kind(x) if kind is None else kind
@@ -145,11 +140,6 @@ def python_text(x: Column, t: Column | None = None) -> Column:
     )
 
 
-def to_json_text(v: Column) -> Column:
-    """Compact JSON text of a variant with keys in sorted order (a canonical form)."""
-    return F.to_json(v)
-
-
 def as_map(v: Column) -> Column:
     """An object variant as ``map<string, variant>``; NULL for other kinds."""
     return v.try_cast("map<string,variant>")
