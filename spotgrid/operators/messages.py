@@ -177,9 +177,12 @@ def validate_messages(msgs: DataFrame) -> DataFrame:
     dec = dec.withColumn("_dkk", dkk_number(F.col("_x_SpotPriceDKK"), F.col("_k_SpotPriceDKK")))
     dec = dec.withColumn("_missing", _missing_key(F.col("topic")))
     dec = dec.withColumn("reason", validation_reason(F.col("topic"), F.col("is_object")))
+    hashed = [f"_{part}_{k}" for k in HASHED_KEYS for part in ("x", "t")]
+    out = evaluate_once(dec.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", *hashed))
+    # the id is derived after the evaluation point, so reports that do not
+    # need it (reason summaries) prune it away
     sid = F.when(F.col("reason").isNull(), stable_event_id(F.col("topic"), prefix="_"))
-    out = dec.withColumn("stable_id", sid)
-    return evaluate_once(out.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", "stable_id"))
+    return out.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", sid.alias("stable_id"))
 
 
 def validated_fact_rows(validated: DataFrame) -> DataFrame:
