@@ -16,7 +16,10 @@ TABLES = ("latest_prices", "latest_production", "recent_production_by_type", "da
 def dashboard_refresh_job(
     spark: SparkSession, tables_dir: str, as_of=D.DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the six dashboard tables under ``out_dir`` and return the market signal.
+    """Write the six dashboard tables under ``out_dir`` (a new folder) and return the market signal.
+
+    Each refresh writes a new folder; existing tables are never replaced, so
+    readers of an earlier refresh are not disturbed.
 
     The fact table's file list is taken once, when it is opened, and every
     table derives from that one DataFrame, so all six reflect the same
@@ -28,13 +31,13 @@ def dashboard_refresh_job(
     out_dir = out_dir or run_dir(spark, "dashboard_refresh")
     facts = read_market_records(spark, tables_dir)
     latest_production = L.latest_production(facts)
-    L.latest_prices(facts).write.mode("overwrite").parquet(f"{out_dir}/latest_prices")
-    latest_production.write.mode("overwrite").parquet(f"{out_dir}/latest_production")
+    L.latest_prices(facts).write.mode("errorifexists").parquet(f"{out_dir}/latest_prices")
+    latest_production.write.mode("errorifexists").parquet(f"{out_dir}/latest_production")
     recent = L.recent_production_by_type(spark.read.parquet(f"{out_dir}/latest_production"))
-    recent.write.mode("overwrite").parquet(f"{out_dir}/recent_production_by_type")
-    D.daily_price_production(facts, as_of=as_of).write.mode("overwrite").parquet(
+    recent.write.mode("errorifexists").parquet(f"{out_dir}/recent_production_by_type")
+    D.daily_price_production(facts, as_of=as_of).write.mode("errorifexists").parquet(
         f"{out_dir}/daily_price_production")
     daily = spark.read.parquet(f"{out_dir}/daily_price_production")
-    D.total_production_by_area(daily).write.mode("overwrite").parquet(f"{out_dir}/total_production_by_area")
-    D.market_signal(daily).write.mode("overwrite").parquet(f"{out_dir}/market_signal")
+    D.total_production_by_area(daily).write.mode("errorifexists").parquet(f"{out_dir}/total_production_by_area")
+    D.market_signal(daily).write.mode("errorifexists").parquet(f"{out_dir}/market_signal")
     return spark.read.parquet(f"{out_dir}/market_signal")
