@@ -270,3 +270,31 @@ SELECT CAST(timezone('UTC', hour) AS DATE) AS date, COUNT(*) AS n_hours,
        COUNT(*) FILTER (WHERE abs(spread) < 0.005) AS n_converged,
        COUNT(*) FILTER (WHERE abs(spread) < 0.005) / COUNT(*) AS share
 FROM s GROUP BY 1"""
+
+
+def production_hour_gaps(facts: DataFrame) -> DataFrame:
+    """Per (area, production type): first and last declared UTC hour, hours expected, present and missing.
+
+    A production row counts when its volume is not null (NaN included) and
+    its time, area and type are known.
+    """
+    rows = facts.where(F.col("production_mwh").isNotNull() & _located() & F.col("production_type").isNotNull())
+    hour = utc_hour(F.col("timestamp"))
+    g = rows.groupBy(F.col("price_area").alias("area"), "production_type").agg(
+        F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"),
+        F.count_distinct(hour).alias("n_present"),
+    )
+    expected = ((F.unix_micros("last_hour") - F.unix_micros("first_hour")) / 3_600_000_000).cast("long") + 1
+    return g.select("area", "production_type", "first_hour", "last_hour", expected.alias("n_expected"),
+                    "n_present", (expected - F.col("n_present")).alias("n_missing"))
+
+
+PRODUCTION_HOUR_GAPS_SQL = f"""
+WITH t AS (SELECT price_area AS area, production_type, date_trunc('hour', timezone('UTC', "timestamp")) AS h
+           FROM market_records
+           WHERE production_mwh IS NOT NULL AND {_LOC} AND production_type IS NOT NULL)
+SELECT area, production_type, timezone('UTC', MIN(h)) AS first_hour, timezone('UTC', MAX(h)) AS last_hour,
+       CAST(epoch(MAX(h) - MIN(h)) / 3600 AS BIGINT) + 1 AS n_expected,
+       COUNT(DISTINCT h) AS n_present,
+       CAST(epoch(MAX(h) - MIN(h)) / 3600 AS BIGINT) + 1 - COUNT(DISTINCT h) AS n_missing
+FROM t GROUP BY area, production_type"""

@@ -104,3 +104,8 @@ def area_price_convergence_job(spark: SparkSession, tables_dir: str, area_a: str
                                area_b: str = "DE") -> DataFrame:
     """Daily share of hours in which two areas clear at the same price."""
     return S.area_price_convergence(_facts(spark, tables_dir), area_a, area_b)
+
+
+def production_hour_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared-hour coverage per area and production type: hours expected, present and missing."""
+    return S.production_hour_gaps(_facts(spark, tables_dir))
