@@ -185,27 +185,46 @@ def validate_messages(msgs: DataFrame) -> DataFrame:
     return out.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", sid.alias("stable_id"))
 
 
-def validated_fact_rows(validated: DataFrame) -> DataFrame:
-    """Accepted messages as fact rows under their content id, SpotPriceDKK stored as a number."""
-    acc = with_fields(validated.where(F.col("reason").isNull()), "v", FACT_KEYS + ["SpotPriceDKK"])
+def validated_rows(validated: DataFrame) -> DataFrame:
+    """Every validated message as one output row with a ``status`` of accepted or rejected.
+
+    Accepted messages become fact rows under their content id, with
+    SpotPriceDKK stored as a number in the payload and in ``spot_price_dkk``;
+    rejected ones keep their value as payload and carry their reason.  One
+    projection covers both, so the messages are read and parsed once.
+    """
+    acc = F.col("reason").isNull()
+    rows = with_fields(validated, "v", FACT_KEYS + ["SpotPriceDKK"])
     proj = project_by_topic(F.col("topic"))
     dkk = dkk_number(fx("SpotPriceDKK"), fk("SpotPriceDKK"))
+    is_price = F.col("topic") == PRICE_TOPIC
 
     def rewrite(key: Column, value: Column) -> Column:
-        return F.when((key == "SpotPriceDKK") & (F.col("topic") == PRICE_TOPIC), dkk.cast("variant")).otherwise(value)
+        return F.when((key == "SpotPriceDKK") & is_price, dkk.cast("variant")).otherwise(value)
+
+    def when_accepted(name: str) -> Column:
+        return F.when(acc, proj[name]).alias(name)
 
-    return acc.select(
-        F.col("stable_id").alias("event_id"),
+    return rows.select(
+        F.when(acc, F.col("stable_id")).alias("event_id"),
         F.col("topic").alias("source"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        proj["timestamp"], proj["price_area"], proj["production_type"], proj["production_mwh"],
-        proj["co2_per_kwh"], proj["spot_price_eur"],
-        F.when(F.col("topic") == PRICE_TOPIC, dkk).alias("spot_price_dkk"),
-        F.to_json(F.transform_values(as_map(F.col("v")), rewrite)).alias("payload"),
+        when_accepted("timestamp"), when_accepted("price_area"), when_accepted("production_type"),
+        when_accepted("production_mwh"), when_accepted("co2_per_kwh"), when_accepted("spot_price_eur"),
+        F.when(acc & is_price, dkk).alias("spot_price_dkk"),
+        F.when(acc, F.to_json(F.transform_values(as_map(F.col("v")), rewrite))).otherwise(F.col("value"))
+        .alias("payload"),
+        "reason",
+        F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
 
 
+def validated_fact_rows(validated: DataFrame) -> DataFrame:
+    """Accepted messages as fact rows under their content id, SpotPriceDKK stored as a number."""
+    return validated_rows(validated).where(F.col("status") == "accepted").drop("reason", "status")
+
+
 def reject_reasons_summary(validated: DataFrame) -> DataFrame:
     """Rejects per (topic, reason class); topic and value details are folded into the class."""
     r = F.col("reason")
