@@ -13,15 +13,29 @@ from spotgrid.session import run_dir
 from spotgrid.sources.tables import read_hourly_facts, read_market_records
 
 
-def _max_id(spark: SparkSession, table_dir: str) -> int:
-    """Largest id already in the hourly table (0 for a new table); reads only the id column."""
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        row = spark.read.parquet(table_dir).agg(F.max("id")).first()
-    except Exception as err:  # a table that does not exist yet has no ids
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as err:  # a folder that does not exist yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
+            return False
         raise
-    return int(row[0] or 0)
+
+
+def _next_free_id(spark: SparkSession, table_dir: str) -> int:
+    """First id no earlier load has used or reserved.
+
+    The load ledger (``<table>/_loads``, ignored when the table is read) holds
+    one small row per load, so this never scans the table itself; only a
+    table loaded before the ledger existed is scanned once, for its ids.
+    """
+    ledger = f"{table_dir}/_loads"
+    if _exists(spark, ledger):
+        return int(spark.read.parquet(ledger).agg(F.max("next_id")).first()[0])
+    if _exists(spark, table_dir):
+        return int(spark.read.parquet(table_dir).agg(F.max("id")).first()[0] or 0) + 1
+    return 1
 
 
 def hourly_table_load_job(
@@ -29,18 +43,24 @@ def hourly_table_load_job(
 ) -> DataFrame:
     """Conform fact rows to the hourly table and append them; quarantine rows that break NOT NULL.
 
-    Ids continue after the largest id already in the table: the load adds the
-    unique per-row ``monotonically_increasing_id()`` to that base, so ids stay
-    unique across loads without a shuffle or a dense numbering pass.  One load
-    time is fixed on the driver for the whole load.  Loads into one table
-    must not run concurrently.  Returns the rows of this load as written.
+    Ids are ``monotonically_increasing_id()`` (unique per row, no shuffle, no
+    dense numbering pass) shifted past every id used before.  The load first
+    reserves its id range in the table's load ledger and only then writes the
+    rows, so a failed load leaves a gap, never a reused id.  One load time is
+    fixed on the driver for the whole load.  Loads into one table must not run
+    concurrently.  Returns the rows of this load as written.
     """
     base = run_dir(spark, "hourly_table_load") if table_dir is None or quarantine_dir is None else None
     table_dir = table_dir or f"{base}/hourly"
     quarantine_dir = quarantine_dir or f"{base}/quarantine"
     rows, quarantine = H.conform_to_hourly(read_market_records(spark, tables_dir))
-    start = _max_id(spark, table_dir) + 1
+    start = _next_free_id(spark, table_dir)
+    # monotonically_increasing_id() puts the partition index above bit 33
+    stop = start + ((rows.rdd.getNumPartitions() + 1) << 33)
     load_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    spark.createDataFrame(
+        [(load_time, start, stop)], "loaded_at timestamp, first_id long, next_id long"
+    ).write.mode("append").parquet(f"{table_dir}/_loads")
     loaded = rows.select(
         (F.monotonically_increasing_id() + F.lit(start)).alias("id"),
         "hour", "price_area", "production_type", "production_mwh", "price_eur", "source_topic",
@@ -48,7 +68,7 @@ def hourly_table_load_job(
     )
     loaded.write.mode("append").parquet(table_dir)
     quarantine.withColumn("quarantined_at", F.lit(load_time)).write.mode("append").parquet(quarantine_dir)
-    return spark.read.parquet(table_dir).where(F.col("created_at") == F.lit(load_time))
+    return spark.read.parquet(table_dir).where((F.col("id") >= start) & (F.col("id") < stop))
 
 
 def hourly_reload_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
