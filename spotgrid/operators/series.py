@@ -298,3 +298,50 @@ SELECT area, production_type, timezone('UTC', MIN(h)) AS first_hour, timezone('U
        COUNT(DISTINCT h) AS n_present,
        CAST(epoch(MAX(h) - MIN(h)) / 3600 AS BIGINT) + 1 - COUNT(DISTINCT h) AS n_missing
 FROM t GROUP BY area, production_type"""
+
+
+_LOCAL_HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def peak_offpeak_price(facts: DataFrame, peak_start: int = 8, peak_end: int = 20) -> DataFrame:
+    """Per local delivery day and area: mean price in the peak block and outside it, and the premium.
+
+    The local hour is the payload's ``HourDK`` (Danish local time, so daylight
+    saving is already applied); the peak block is Monday to Friday,
+    ``peak_start`` to ``peak_end`` local time, the usual base/peak product
+    split.  Rows without a readable ``HourDK`` are left out; NaN prices too.
+    """
+    local = F.get_json_object(F.col("payload"), "$.HourDK")
+    rows = facts.where(_valid("spot_price_eur") & F.col("price_area").isNotNull()).select(
+        F.col("price_area").alias("area"), "spot_price_eur", local.alias("_local"))
+    rows = rows.where(F.col("_local").rlike(_LOCAL_HOUR_TEXT)).select(
+        "area", "spot_price_eur",
+        F.try_to_date(F.substring("_local", 1, 10), "yyyy-MM-dd").alias("date"),
+        F.substring("_local", 12, 2).cast("int").alias("_hour"),
+    ).where(F.col("date").isNotNull())
+    weekday = F.dayofweek("date").between(2, 6)
+    peak = weekday & (F.col("_hour") >= peak_start) & (F.col("_hour") < peak_end)
+    p = F.col("spot_price_eur")
+    g = rows.groupBy("date", "area").agg(
+        F.count_if(peak).alias("n_peak"), F.avg(F.when(peak, p)).alias("peak_avg_price"),
+        F.count_if(~peak).alias("n_offpeak"), F.avg(F.when(~peak, p)).alias("offpeak_avg_price"),
+    )
+    return g.select("*", (F.col("peak_avg_price") - F.col("offpeak_avg_price")).alias("peak_premium"))
+
+
+PEAK_OFFPEAK_PRICE_SQL = """
+WITH r AS (
+  SELECT price_area AS area, spot_price_eur, json_extract_string(payload, '$.HourDK') AS l
+  FROM market_records
+  WHERE spot_price_eur IS NOT NULL AND NOT isnan(spot_price_eur) AND price_area IS NOT NULL),
+d AS (
+  SELECT area, spot_price_eur, TRY_CAST(substr(l, 1, 10) AS DATE) AS date,
+         CAST(substr(l, 12, 2) AS INTEGER) AS h
+  FROM r WHERE regexp_full_match(l, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')),
+p AS (SELECT *, isodow(date) <= 5 AND h >= 8 AND h < 20 AS peak FROM d WHERE date IS NOT NULL)
+SELECT date, area, COUNT(*) FILTER (WHERE peak) AS n_peak,
+       AVG(spot_price_eur) FILTER (WHERE peak) AS peak_avg_price,
+       COUNT(*) FILTER (WHERE NOT peak) AS n_offpeak,
+       AVG(spot_price_eur) FILTER (WHERE NOT peak) AS offpeak_avg_price,
+       AVG(spot_price_eur) FILTER (WHERE peak) - AVG(spot_price_eur) FILTER (WHERE NOT peak) AS peak_premium
+FROM p GROUP BY date, area"""

@@ -109,3 +109,8 @@ def area_price_convergence_job(spark: SparkSession, tables_dir: str, area_a: str
 def production_hour_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared-hour coverage per area and production type: hours expected, present and missing."""
     return S.production_hour_gaps(_facts(spark, tables_dir))
+
+
+def peak_offpeak_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and off-peak mean price per local delivery day and area, and the peak premium."""
+    return S.peak_offpeak_price(_facts(spark, tables_dir))

@@ -25,6 +25,7 @@ CASES = [
     (R.hourly_supply_price_job, S.HOURLY_SUPPLY_PRICE_SQL, False),
     (R.area_price_convergence_job, S.AREA_PRICE_CONVERGENCE_SQL, False),
     (R.production_hour_gaps_job, S.PRODUCTION_HOUR_GAPS_SQL, False),
+    (R.peak_offpeak_price_job, S.PEAK_OFFPEAK_PRICE_SQL, False),
 ]
 
 
