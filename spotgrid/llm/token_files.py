@@ -41,21 +41,21 @@ def pack_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     ids = ids.astype(np.uint64)
     total = len(ids)
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    at = np.arange(total)
-    count, selector = np.zeros(total, np.int64), np.full(total, ESCAPE)
+    left = (np.repeat(np.cumsum(lengths), lengths) - np.arange(total)).astype(np.int32)
+    count, selector = np.zeros(total, np.int8), np.full(total, ESCAPE, np.int8)
     for code in range(len(LAYOUTS) - 1, -1, -1):
         n, bits = LAYOUTS[code]
-        wide = np.concatenate([[0], np.cumsum(ids >= np.uint64(1 << bits))])
-        fits = at + n <= ends
-        fits[fits] = wide[at[fits] + n] == wide[at[fits]]
-        count[fits], selector[fits] = n, code
+        wide = np.zeros(total + 1, np.int32)
+        np.cumsum(ids >= np.uint64(1 << bits), out=wide[1:])
+        fits = (wide[n:] == wide[:-n]) & (left[:max(0, total + 1 - n)] >= n)
+        np.copyto(count[:len(fits)], n, where=fits)
+        np.copyto(selector[:len(fits)], code, where=fits)
     step, starts, i = np.maximum(count, 1).tolist(), [], 0
     while i < total:
         starts.append(i)
         i += step[i]
     starts = np.array(starts, np.int64)
-    chosen = selector[starts]
+    chosen = selector[starts].astype(np.int64)
     place = np.arange(len(starts)) + np.concatenate([[0], np.cumsum(chosen == ESCAPE)])[:-1]
     words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), np.uint64)
     words[place] = chosen.astype(np.uint64) << np.uint64(60)

@@ -8,11 +8,14 @@ afterwards.  Tokenizers that keep white space encode each text as it is.
 from __future__ import annotations
 
 import os
+import unicodedata
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
+#: Punctuation that never joins the word before it; an apostrophe can.
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Most stretches a worker remembers; it starts afresh beyond that.
 REMEMBERED = 600_000
 
@@ -31,34 +34,69 @@ class Encoder:
     """Encodes texts without adding special tokens; null counts as empty."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(spec)
-        self._known: dict[bytes, list[int]] = {}
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._known: dict[bytes, bytes] = {}
         apart = self._plain(["in", "on."])
         self._by_stretch = self._plain([" in \n\t on. "])[0] == apart[0] + apart[1]
-
-    def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        probes = ["Enderea", "onété", "thinon", "ÉTION"]
+        self._by_word = self._by_stretch and [self._word(p) for p in probes] == self._plain(probes)
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _word(self, letters: str) -> bytes:
+        """One run of letters straight through the model, without the splitting in front of it."""
+        word = letters.lower()
+        if not word.isascii():
+            word = self._bytes.pre_tokenize_str(word)[0][0]
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(word)]).tobytes()
+
+    def _learn(self, stretches: set[bytes]) -> None:
+        """Encode stretches not met before; most are a word and perhaps punctuation."""
+        known, rest = self._known, []
+        for stretch in stretches:
+            text = stretch.decode()
+            letters = text.rstrip(PUNCTUATION)
+            if not self._by_word or not letters.isalpha() or not (letters.isascii() or plain_letters(letters)):
+                rest.append(stretch)
+                continue
+            word = letters.lower().encode()
+            if (ids := known.get(word)) is None:
+                ids = known[word] = self._word(letters)
+            if len(letters) < len(text):
+                end = text[len(letters):].encode()
+                if (after := known.get(end)) is None:
+                    after = known[end] = self._plain([end.decode()])[0]
+                ids += after
+            known[stretch] = ids
+        known.update(zip(rest, self._plain([s.decode() for s in rest])))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end_id``, as unsigned 32-bit numbers."""
+        end = np.array([end_id], "<u4").tobytes()
         if not self._by_stretch:
-            return [np.array([*ids, end_id], "<u4") for ids in self._plain([t or "" for t in texts])]
+            return [np.frombuffer(ids + end, "<u4") for ids in self._plain([t or "" for t in texts])]
         known, found = self._known, []
         for text in texts:
             stretches = (text or "").encode().split()
-            if new := [s for s in set(stretches) if s not in known]:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(set(stretches))
-                known.update(zip(new, self._plain([s.decode() for s in new])))
-            ids = chain(chain.from_iterable(map(known.__getitem__, stretches)), (end_id,))
-            found.append(np.fromiter(ids, "<u4"))
+            if len(known) > REMEMBERED:
+                known.clear()
+            if new := set(stretches).difference(known):
+                self._learn(new)
+            found.append(np.frombuffer(b"".join(map(known.__getitem__, stretches)) + end, "<u4"))
         return found
 
 
+def plain_letters(text: str) -> bool:
+    """Whether lower-casing letter by letter gives composed letters again."""
+    return unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and text.lower().isalpha()
+
+
 @lru_cache(maxsize=2)
 def encoder(spec: str) -> Encoder:
     """The worker's encoder for this tokenizer, kept between tasks."""
