@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Punctuation that never joins the word before it; an apostrophe can.
-PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Most stretches a worker remembers; it starts afresh beyond that.
 REMEMBERED = 600_000
 
@@ -39,6 +39,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(spec)
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
         apart = self._plain(["in", "on."])
         self._by_stretch = self._plain([" in \n\t on. "])[0] == apart[0] + apart[1]
@@ -60,22 +61,27 @@ class Encoder:
         """Encode stretches not met before; most are a word and perhaps punctuation."""
         known, rest = self._known, []
         for stretch in stretches:
-            text = stretch.decode()
-            letters = text.rstrip(PUNCTUATION)
-            if not self._by_word or not letters.isalpha() or not (letters.isascii() or plain_letters(letters)):
+            word = stretch.rstrip(PUNCTUATION)
+            if not self._by_word or not (word.isalpha() or plain_letters(word.decode())):
                 rest.append(stretch)
                 continue
-            word = letters.lower().encode()
             if (ids := known.get(word)) is None:
-                ids = known[word] = self._word(letters)
-            if len(letters) < len(text):
-                end = text[len(letters):].encode()
+                ids = known[word] = self._word(word.decode())
+            if len(word) < len(stretch):
+                end = stretch[len(word):]
                 if (after := known.get(end)) is None:
                     after = known[end] = self._plain([end.decode()])[0]
-                ids += after
-            known[stretch] = ids
+                known[stretch] = ids + after
         known.update(zip(rest, self._plain([s.decode() for s in rest])))
 
+    def _stretches(self, text: str) -> list[bytes]:
+        raw = text.encode()
+        if self._by_word:  # case makes no difference, except where it would complete a special token
+            lower = raw.lower()
+            if not any(token in lower for token in self._special):
+                raw = lower
+        return raw.split()
+
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end_id``, as unsigned 32-bit numbers."""
         end = np.array([end_id], "<u4").tobytes()
@@ -83,7 +89,7 @@ class Encoder:
             return [np.frombuffer(ids + end, "<u4") for ids in self._plain([t or "" for t in texts])]
         known, found = self._known, []
         for text in texts:
-            stretches = (text or "").encode().split()
+            stretches = self._stretches(text or "")
             if len(known) > REMEMBERED:
                 known.clear()
             if new := set(stretches).difference(known):
@@ -93,8 +99,8 @@ class Encoder:
 
 
 def plain_letters(text: str) -> bool:
-    """Whether lower-casing letter by letter gives composed letters again."""
-    return unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and text.lower().isalpha()
+    """Whether these are letters only, and still so, composed, in lower case."""
+    return text.isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and text.lower().isalpha()
 
 
 @lru_cache(maxsize=2)
