@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import packing, sharding, token_files, tokens
+from spotgrid.llm import neardup, packing, sharding, token_files, tokens
 from spotgrid.session import run_dir
 
 SHARDS = 40
@@ -36,6 +36,12 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, 80 % similarity."""
+    docs = read(spark, tables, "documents")
+    return neardup.near_duplicates(docs, lambda df: stored(df, "near-duplicates"), width=4)
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens."""
     docs = read(spark, tables, "documents")
