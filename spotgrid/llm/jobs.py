@@ -6,10 +6,10 @@ Jobs return ids with sizes, places and checksums rather than the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import neardup, packing, sharding, token_files, tokens
+from spotgrid.llm import language, neardup, packing, sharding, token_files, tokens
 from spotgrid.session import run_dir
 
 SHARDS = 40
@@ -42,6 +42,19 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return neardup.near_duplicates(docs, lambda df: stored(df, "near-duplicates"), width=4)
 
 
+def held_out() -> Column:
+    """Documents that language fits never read: one in four, by a checksum of the id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document, from a fit on those that aren't held out."""
+    docs = read(spark, tables, "documents")
+    pieces = language.read_pieces(language.default_vocabulary())
+    model = language.fit(docs.where(~held_out()), pieces, lambda df: stored(df, "language-words"))
+    return language.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens."""
     docs = read(spark, tables, "documents")
