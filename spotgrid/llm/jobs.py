@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import language, neardup, packing, sharding, token_files, tokens
+from spotgrid.llm import decontaminate, language, neardup, packing, quality, sharding, token_files, tokens, topk
 from spotgrid.session import run_dir
 
 SHARDS = 40
@@ -36,6 +36,12 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good."""
+    trusted = read(spark, tables, "labels").where("quality = 1")
+    return quality.judge(read(spark, tables, "documents"), trusted, lambda df: stored(df, "quality"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, 80 % similarity."""
     docs = read(spark, tables, "documents")
@@ -55,6 +61,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = read(spark, tables, "embeddings").select("vec_id", topk.whole_components("embedding").alias("values"))
+    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return decontaminate.contaminated(
+        read(spark, tables, "documents"), read(spark, tables, "benchmark"), lambda df: stored(df, "decontamination"))
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens."""
     docs = read(spark, tables, "documents")
