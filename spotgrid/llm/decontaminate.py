@@ -117,6 +117,8 @@ def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> Data
                 begin = (ends - counts)[owner] + stride * (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps))
                 end = np.minimum(begin + 2 * stride, ends[owner])
                 kept = np.flatnonzero((heavy[end] - heavy[begin] >= least) & (end > begin))
+                if not len(kept):
+                    continue
                 held = [numbers[b:e] for b, e in zip(begin[kept], end[kept])]
                 yield pd.DataFrame({
                     "doc_id": ids[first:last][owner[kept]],
@@ -153,7 +155,8 @@ def latent_space(held: DataFrame, items: np.ndarray, weights: np.ndarray, seed:
                 rows = vectors(sequences(batch["words"].iloc[first:first + 500]), weights)
                 sums += rows.T @ (rows @ probes)
         full = np.flatnonzero(sums.any(axis=1))
-        yield pd.DataFrame({"word": full, "row": [r.tobytes() for r in sums[full]]})
+        if len(full):
+            yield pd.DataFrame({"word": full, "row": [r.tobytes() for r in sums[full]]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(r, np.float32) for r in rows["row"]], axis=0, dtype=np.float32)

@@ -9,24 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import decontaminate, language, neardup, packing, quality, sharding, token_files, tokens, topk
+from spotgrid.llm import (
+    decontaminate, html_text, language, neardup, packing, quality, sharding, token_files, tokens, topk,
+)
+from spotgrid.llm.tables import read, stored
 from spotgrid.session import run_dir
 
 SHARDS = 40
 
 
-def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write to a new folder in the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = f"{run_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in 40 shards of near-equal bytes."""
     docs = read(spark, tables, "documents")
@@ -67,6 +58,11 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.extract_text(read(spark, tables, "pages"))
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return decontaminate.contaminated(

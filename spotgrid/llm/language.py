@@ -159,7 +159,8 @@ def fit(
         for batch in batches:
             for lang, group in batch.groupby("lang"):
                 words = Counter(run for text in group["text"] for run in word_runs(text or ""))
-                yield pd.DataFrame({"lang": lang, "run": list(words), "n": list(words.values())})
+                if words:
+                    yield pd.DataFrame({"lang": lang, "run": list(words), "n": list(words.values())})
 
     counts = texts.mapInPandas(count, "lang string, run string, n long")
     counts = store(counts.groupBy("lang", "run").agg(F.sum("n").alias("n")))

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.llm.tables import small_side
+
 ORDER = 4
 #: Characters fold into 16 bits, so a run fits one 64-bit number.
 BITS = 16
@@ -37,8 +39,6 @@ PRIOR = 300
 QUANTILE = 0.99
 #: One trusted document in so many sets the limit instead of teaching the model.
 HELD_OUT = 5
-#: Most trusted ids sent to every executor; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 LEARN, LIMIT = 1, 2
 Store = Callable[[DataFrame], DataFrame]
 
@@ -180,9 +180,8 @@ def judge(docs: DataFrame, trusted: DataFrame, store: Store, quantile: float = Q
     """
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT))
     ids = trusted.select("doc_id").distinct().withColumn("use", F.when(fold == 0, LIMIT).otherwise(LEARN))
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    marked = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(ids, "doc_id", "left")
+    marked = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(
+        small_side(ids), "doc_id", "left")
     held = store(blocks(marked.withColumn("use", F.coalesce("use", F.lit(0)))).withColumn(
         "block", F.monotonically_increasing_id()))
     pairs = F.explode(F.arrays_zip(F.col("known_runs").alias("run"), F.col("known_counts").alias("n")))

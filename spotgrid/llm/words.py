@@ -74,7 +74,7 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nda
     total = np.zeros(len(hashes), np.uint64)
     for k in range(width):
         here = np.zeros(len(hashes), np.uint64)
-        here[:len(hashes) - k] = hashes[k:]
+        here[:max(0, len(hashes) - k)] = hashes[k:]
         here[at + k >= last] = 0
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + here
     first = np.repeat(np.cumsum(counts) - counts, counts)
