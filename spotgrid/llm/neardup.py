@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm import words
 from spotgrid.llm.components import connected
+from spotgrid.llm.tables import small_side
 
 COORDINATES = 32
 #: Agreeing coordinates that make two sets candidates: four deviations below what 80 % similarity gives.
@@ -200,7 +201,7 @@ def near_duplicates(
     clusters = connected(candidate_links(in_blocks(postings, "value", block), MATCHES), store)
     clusters = clusters.withColumnRenamed("component", "cluster")
     counted = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(counted, "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(small_side(counted), "id")
     linked = connected(confirmed_links(in_blocks(texts, "cluster", block), width, percent), store)
     members = classes.select(*prints, "id").join(linked, "id", "left").select(
         *prints, F.coalesce("component", "id").alias("component"))
