@@ -1,14 +1,15 @@
 """Next-day hourly forecasts from the fact table's history.
 
 The model is robust to the heavy-tailed values of spot markets (spikes of
-hundreds of EUR): the forecast for hour h of the next day is the median of
-the series over the trailing ``days`` days, moved toward the median of the
-values seen at hour h by the share n_h / (n_h + ``shrink``), where n_h counts
-those values.  Hours with little history stay near the overall median; a
-well-observed daily cycle (solar production, evening price peaks) shows
-through.  Medians come from ``percentile_approx`` summaries, which merge
-across tasks, so no raw series is ever gathered in one place; the last day of
-a series is a window over its hourly aggregates.
+hundreds of EUR).  The whole history counts, in periods of ``days`` days back
+from the last day: each period's median weighs its number of values times
+``FADE`` per period of age.  The forecast for hour h of the next day is that
+level, moved toward the same figure for the values seen at hour h by the share
+n_h / (n_h + ``shrink``), where n_h is the faded number of those values.  Hours
+with little history stay near the level; a well-observed daily cycle (solar
+production, evening price peaks) shows through.  Medians come from
+``percentile_approx`` summaries, which merge across tasks, so no raw series is
+ever gathered in one place.
 
 The forecast day is the day after the last day with data for each series.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.time import date_start, utc_date, utc_hour
 
 DAYS = 28
+FADE = 0.1
 SHRINK = 10.0
 ACCURACY = 10_000
 
@@ -36,15 +38,23 @@ def seasonal_forecast(hourly: DataFrame, keys: list[str], value: str, days: int
     rows = hourly.withColumn("date", utc_date(F.col("hour"))).withColumn("hod", hour_of_day)
     # the series' last day, over its aggregated hourly rows (hours of history, not raw rows)
     rows = rows.withColumn("last_date", F.max("date").over(Window.partitionBy(*keys)))
-    recent = rows.where(F.col("date") > F.date_sub(F.col("last_date"), days))
-    level = recent.groupBy(*keys, "last_date").agg(
-        F.percentile_approx(value, 0.5, ACCURACY).alias("level"))
-    profile = recent.groupBy(*keys, "last_date", "hod").agg(
-        F.percentile_approx(value, 0.5, ACCURACY).alias("hour_median"),
-        F.count("*").alias("n_hour"), F.count_distinct("date").alias("hour_days"))
+    age = F.floor(F.datediff("last_date", "date") / days)
+    rows = rows.withColumn("age", age)
+    faded = F.pow(F.lit(FADE), F.col("age")) * F.col("n")
+
+    def typical(by: list[str], name: str) -> DataFrame:
+        periods = rows.groupBy(*by, "age").agg(
+            F.percentile_approx(value, 0.5, ACCURACY).alias("median"), F.count("*").alias("n"),
+            F.count_distinct("date").alias("n_days"))
+        return periods.groupBy(*by).agg(
+            (F.sum(faded * F.col("median")) / F.sum(faded)).alias(name), F.sum(faded).alias("n_hour"),
+            F.sum("n_days").alias("hour_days"))
+
+    level = typical([*keys, "last_date"], "level").drop("n_hour", "hour_days")
+    profile = typical([*keys, "last_date", "hod"], "hour_median")
     hours = level.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
     out = hours.join(profile, [*keys, "last_date", "hod"], "left")
-    n = F.coalesce(F.col("n_hour"), F.lit(0)).cast("double")
+    n = F.coalesce(F.col("n_hour"), F.lit(0.0))
     offset = F.coalesce(F.col("hour_median") - F.col("level"), F.lit(0.0)) * n / (n + F.lit(shrink))
     forecast_hour = F.timestamp_micros(
         F.unix_micros(date_start(F.date_add(F.col("last_date"), 1))) + F.col("hod").cast("long") * 3_600_000_000)

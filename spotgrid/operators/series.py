@@ -58,8 +58,11 @@ def co2_intensity_daily(facts: DataFrame) -> DataFrame:
     return (
         rows.groupBy(utc_date(F.col("timestamp")).alias("date"), F.col("price_area").alias("area"))
         .agg(F.sum("production_mwh").alias("total_mwh"),
-             F.sum(F.col("production_mwh") * F.col("co2_per_kwh")).alias("_weighted"))
-        .select("date", "area", "total_mwh", (F.col("_weighted") / F.col("total_mwh")).alias("co2_per_kwh"))
+             F.sum(F.col("production_mwh") * F.col("co2_per_kwh")).alias("_weighted"),
+             F.min("co2_per_kwh").alias("_low"), F.max("co2_per_kwh").alias("_high"))
+        # rounding may not carry a mean outside the range of its values
+        .select("date", "area", "total_mwh", F.greatest("_low", F.least(
+            "_high", F.col("_weighted") / F.col("total_mwh"))).alias("co2_per_kwh"))
     )
 
 
