@@ -38,7 +38,7 @@ LONGEST = 32
 PIECE = 10
 RARE = 1e-7
 START = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

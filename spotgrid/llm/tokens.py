@@ -17,7 +17,7 @@ import numpy as np
 #: Punctuation that never joins the word before it; an apostrophe can.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Most stretches a worker remembers; it starts afresh beyond that.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 def default_tokenizer() -> str:

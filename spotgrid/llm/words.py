@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text hashed in one go, unless a single text is longer.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
