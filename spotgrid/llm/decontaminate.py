@@ -2,8 +2,8 @@
 
 1. Document frequencies of all words that the benchmark uses, over all documents.
 2. Documents are read as overlapping passages that hold any item in full.
-   Passages keep their benchmark words; those whose TF-IDF weight is too small
-   to hold even the lightest item are dropped.
+   Passages keep their benchmark words; those with too few of the items' rarest
+   words to cover any item are dropped.
 3. A distributed randomised SVD of these passages' TF-IDF vectors, with the
    items themselves among the rows, gives a latent space for every
    ``ITEMS`` items.  Passages close to an item by cosine are candidates.
@@ -34,6 +34,8 @@ ITEMS = 200
 RANK = 256
 COSINE = 0.4
 COVERED = 0.7
+#: A passage that covers an item holds at least so many of the item's rarest words.
+RARE_WORDS = 3
 ANSWER_WORDS = 5
 ANSWER_FOUND = 0.6
 Store = Callable[[DataFrame], DataFrame]
@@ -98,11 +100,24 @@ def document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[int, np
     return int(found[size]), found[:size]
 
 
+def rare_words(benchmark: Benchmark, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which words are among the rarest of an item, and how many of them any covering passage holds.
+
+    Covering an item leaves out a fixed share of its words at most, so a little
+    more than that share, taken from the rarest, can't be left out altogether.
+    """
+    needed = [int(np.ceil(COVERED * len(item) - 1e-9)) for item in benchmark.items]
+    least = min(RARE_WORDS, *needed)
+    rare = np.zeros(len(weights) + 1, np.int64)
+    for item, need in zip(benchmark.items, needed):
+        rare[item[np.argsort(-weights[item], kind="stable")][:len(item) - need + least]] = 1
+    return rare, least
+
+
 def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and the benchmark words of every passage heavy enough to hold an item."""
+    """``doc_id`` and the benchmark words of every passage with enough rare words to cover an item."""
     size, stride = len(benchmark.vocabulary), benchmark.stride
-    squares = np.append(weights**2, 0)
-    least = COVERED**2 * min(squares[np.unique(i)].sum() for i in benchmark.items)
+    rare, least = rare_words(benchmark, weights)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,13 +125,13 @@ def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> Data
             for first, last in words.in_chunks(texts):
                 hashes, counts = words.hash_words(texts[first:last])
                 numbers = benchmark.numbers(hashes)
-                heavy = np.append(0, np.cumsum(squares[numbers]))
+                telling = np.append(0, np.cumsum(rare[numbers]))
                 steps = np.maximum(-(-counts // stride) - 1, 1)
                 owner = np.repeat(np.arange(last - first), steps)
                 ends = np.cumsum(counts)
                 begin = (ends - counts)[owner] + stride * (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps))
                 end = np.minimum(begin + 2 * stride, ends[owner])
-                kept = np.flatnonzero((heavy[end] - heavy[begin] >= least) & (end > begin))
+                kept = np.flatnonzero(telling[end] - telling[begin] >= least)
                 if not len(kept):
                     continue
                 held = [numbers[b:e] for b, e in zip(begin[kept], end[kept])]
@@ -131,8 +146,9 @@ def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> Data
 def vectors(sequences: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     """TF-IDF vectors of unit length."""
     found = np.zeros((len(sequences), len(weights)), np.float32)
-    for row, sequence in zip(found, sequences):
-        np.add.at(row, sequence, weights[sequence])
+    terms = np.concatenate(sequences)
+    row = np.repeat(np.arange(len(sequences)), [len(s) for s in sequences])
+    np.add.at(found.reshape(-1), row * len(weights) + terms, weights[terms])
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
@@ -143,9 +159,10 @@ def sequences(column: pd.Series) -> list[np.ndarray]:
 def latent_space(held: DataFrame, items: np.ndarray, weights: np.ndarray, seed: int = 1) -> np.ndarray:
     """Right singular vectors of passages and items, by a randomised range finder.
 
+    The items' own directions are always part of the space; probes find the rest.
     Tasks send sums with one row per benchmark word, whatever the corpus holds.
     """
-    rank = min(RANK, len(weights))
+    rank = max(1, min(RANK, len(weights)) - len(items))
     probes = np.random.default_rng(seed).normal(size=(len(weights), rank)).astype(np.float32)
 
     def product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,9 +184,7 @@ def latent_space(held: DataFrame, items: np.ndarray, weights: np.ndarray, seed:
     summed = held.select("words").mapInPandas(product, schema).groupBy("word").applyInPandas(add, schema)
     for word, row in summed.toLocalIterator():
         image[word] = np.frombuffer(row, np.float32)
-    # Items weigh as much as all passages together, so their directions stay in the space.
-    scale = max(1.0, float(np.linalg.norm(image)))
-    basis, _ = np.linalg.qr(np.hstack([items.T * scale, image])[:, :max(rank, len(items))])
+    basis, _ = np.linalg.qr(np.hstack([items.T, image]))
     return basis.astype(np.float32)
 
 
