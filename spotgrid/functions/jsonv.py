@@ -8,6 +8,8 @@ null gives a variant null, recognised by ``is_variant_null``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ MISSING, NULL, STRING, NUMBER, BOOLEAN, OBJECT, ARRAY = (
 )
 
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
+# A string, a number, or whatever stands between them.
+_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
 
 
 def parse(text: Column) -> Column:
@@ -120,12 +124,49 @@ def as_number(x: Column, allow_bool: bool = False, kind: Column | None = None) -
     return out
 
 
+def _each_token(x: Column, change: Callable[[Column], Column]) -> Column:
+    """JSON text of a variant with every token rewritten."""
+    return F.array_join(F.transform(F.regexp_extract_all(F.to_json(x), F.lit(_TOKEN), F.lit(1)), change), "")
+
+
+def canonical_text(x: Column) -> Column:
+    """Compact JSON text that is equal for equal values: keys sorted, ``1e2``, ``100.0`` and ``100`` all ``100``.
+
+    Numbers with a fraction or an exponent compare as doubles.
+    """
+    def spell(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = number.try_cast("decimal(38,0)")
+        text = F.when(whole.cast("double") == number, whole.cast("string")).otherwise(number.cast("string"))
+        return F.when(token.rlike(r"^-?[0-9]+[.eE]"), text).otherwise(token)
+
+    return _each_token(x, spell)
+
+
+def _python_nested(x: Column) -> Column:
+    """An array or object as Python's ``str()`` prints it, object keys in sorted order."""
+    def show(token: Column) -> Column:
+        text = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('\\"'), F.lit('"'))
+        quoted = F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
+            F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
+        between = token
+        for json, python in ((",", ", "), (":", ": "), ("true", "True"), ("false", "False"), ("null", "None")):
+            between = F.replace(between, F.lit(json), F.lit(python))
+        return (
+            F.when(token.startswith('"'), quoted)
+            .when(token.rlike(r"^-?[0-9]+[.eE]"), python_float_text(token.try_cast("double")))
+            .otherwise(between)
+        )
+
+    return _each_token(x, show)
+
+
 def python_text(x: Column, t: Column | None = None) -> Column:
     """The value as Python's ``str()`` prints the decoded JSON value.
 
     Missing and null print as None, booleans as True/False, integers as digits
-    and fractional numbers as Python floats (7.5, 60000.0).  Nested objects and
-    arrays fall back to their JSON text.  ``t`` may pass a precomputed
+    and fractional numbers as Python floats (7.5, 60000.0).  Arrays and objects
+    print with Python's quotes and spaces.  ``t`` may pass a precomputed
     ``schema_of_variant(x)``.
     """
     t = F.schema_of_variant(x) if t is None else t
@@ -136,7 +177,7 @@ def python_text(x: Column, t: Column | None = None) -> Column:
         .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(is_int, F.try_variant_get(x, "$", "string"))
         .when(t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), python_float_text(F.try_variant_get(x, "$", "double")))
-        .otherwise(F.to_json(x))
+        .otherwise(_python_nested(x))
     )
 
 

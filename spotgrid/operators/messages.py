@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import HASHED_KEYS, message_event_id, stable_event_id
 from spotgrid.functions.jsonv import (
-    ARRAY, BOOLEAN, MISSING, NULL, NUMBER, STRING, as_map, as_number, evaluate_once, fk, fx,
+    ARRAY, BOOLEAN, MISSING, NULL, NUMBER, STRING, as_map, as_number, canonical_text, evaluate_once, fk, fx,
     is_object_text, number_of, parse, text_of, value_kind, with_fields,
 )
 from spotgrid.functions.numbers import python_float_text
@@ -251,7 +251,7 @@ def stable_id_collisions(validated: DataFrame) -> DataFrame:
     return (
         acc.groupBy("stable_id")
         .agg(F.first("topic").alias("topic"), F.count("*").alias("n_messages"),
-             F.count_distinct(F.to_json("v")).alias("n_payloads"))
+             F.count_distinct(canonical_text(F.col("v"))).alias("n_payloads"))
         .where(F.col("n_messages") >= 2)
     )
 

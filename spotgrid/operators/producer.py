@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import random_event_id
-from spotgrid.functions.jsonv import evaluate_once, text_of, with_fields
+from spotgrid.functions.jsonv import canonical_text, evaluate_once, text_of, with_fields
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text, utc_date
 from spotgrid.operators.records import (
@@ -81,7 +81,7 @@ def overlapping_response_records(responses: DataFrame) -> DataFrame:
     rec = response_records(responses).withColumn("_r", unwrap_fields(F.col("element")))
     rec = rec.where(is_nonempty_object(F.col("_r")))
     return (
-        rec.groupBy("dataset", F.to_json("_r").alias("record"))
+        rec.groupBy("dataset", canonical_text(F.col("_r")).alias("record"))
         .agg(F.count_distinct("response_id").alias("n_responses"), F.count("*").alias("n_occurrences"))
         .where(F.col("n_responses") >= 2)
     )
@@ -111,7 +111,7 @@ def api_range_sample(
     rec = rec.select(
         parse_hour_text(text_of("HourUTC")).alias("hour_utc"),
         text_of("PriceArea").alias("price_area"),
-        F.to_json("_r").alias("record"),
+        canonical_text(F.col("_r")).alias("record"),
     )
     rec = evaluate_once(rec).where((F.col("hour_utc") >= start_ts) & (F.col("hour_utc") < end_ts)).distinct()
     return rec.orderBy(

@@ -1,12 +1,14 @@
 """Column helpers against Python's own behaviour."""
 
 import datetime as dt
+import json
 import math
 import re
 
 from pyspark.sql import functions as F
 
 from spotgrid.functions.ids import message_event_id
+from spotgrid.functions.jsonv import canonical_text, parse, python_text
 from spotgrid.functions.numbers import parse_float, python_float_text
 from spotgrid.functions.text import clean_area, strip_space
 from spotgrid.functions.time import parse_hour_text, utc_date, utc_hour, window_start
@@ -69,3 +71,22 @@ def test_message_event_id_is_uuid_shaped_and_unique(spark):
     assert len(set(ids)) == len(ids)
     pattern = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     assert all(pattern.match(i) for i in ids)
+
+
+def test_equal_json_values_have_one_text(spark):
+    texts = [
+        '{"b": [1e2, 0.10], "a": "1e2 \\" 7.0"}', '{"a":"1e2 \\" 7.0","b":[100,1e-1]}', '{"a": "1e2 \\" 7.0", "b": [100.0, 0.1]}',
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = {r[0] for r in df.select(canonical_text(parse(F.col("t")))).collect()}
+    assert found == {'{"a":"1e2 \\" 7.0","b":[100,0.1]}'}
+    large = spark.createDataFrame([("9007199254740993",), ("9007199254740992",), ("-0.0",), ("1e20",)], "t string")
+    assert [r[0] for r in large.select(canonical_text(parse(F.col("t")))).collect()] == [
+        "9007199254740993", "9007199254740992", "0", "100000000000000000000"]
+
+
+def test_nested_values_print_as_in_python(spark):
+    values = [["DK1"], {"a": None, "b": [True, 7.5, 3]}, ["it's", 'say "x"', "a:b,null"], [], {}]
+    df = spark.createDataFrame([(i, json.dumps(v)) for i, v in enumerate(values)], "i int, t string")
+    found = [r[0] for r in df.orderBy("i").select(python_text(parse(F.col("t")))).collect()]
+    assert found == [str(v) for v in values]

@@ -129,6 +129,10 @@ def test_overlap_and_sample_on_built_responses(spark):
     over = {json.loads(r.record)["PriceArea"]: (r.n_responses, r.n_occurrences)
             for r in P.overlapping_response_records(responses).collect()}
     assert over == {"DK1": (2, 2)}
+    spelled = [(i, "Elspotprices", dt.datetime(2024, 1, 3), 200, '{"records": [{"PriceArea": "DK1", "SpotPriceEUR": %s}]}' % n)
+               for i, n in enumerate(["1e2", "100", "100.0"])]
+    same = P.overlapping_response_records(spark.createDataFrame(spelled, API_RESPONSES)).collect()
+    assert [(r.n_responses, r.n_occurrences) for r in same] == [(3, 3)]
     sample = P.api_range_sample(responses, "Elspotprices", "2024-01-01T00:00:00", "2024-01-03T00:00:00", 10)
     got = [(r.hour_utc, r.price_area) for r in sample.collect()]
     assert got == [
