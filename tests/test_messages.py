@@ -212,6 +212,16 @@ def test_validated_ingest_writes_facts_and_quarantine(spark, odd):
     assert out.where(F.col("reason").isNull() == F.col("stable_id").isNull()).count() == 0
 
 
+def test_validated_loads_accumulate_without_repeats(spark, odd, sf0001, tmp_path):
+    table = str(tmp_path / "messages")
+    first = MJ.validated_ingest_job(spark, odd, table).count()
+    assert MJ.validated_ingest_job(spark, odd, table).count() == first
+    both = MJ.validated_ingest_job(spark, sf0001, table)
+    keys = [read_topic_messages(spark, x).select(*MS.MESSAGE_KEY) for x in (odd, sf0001)]
+    assert both.count() == keys[0].union(keys[1]).distinct().count()
+    assert spark.read.parquet(table).where("ingested_at is null").count() == 0
+
+
 def test_accepted_rows_store_dkk_as_number(spark):
     df = _msgs(spark, [("elspot_topic", _with(SpotPriceDKK=" 12.5 ")), ("elspot_topic", _with(SpotPriceDKK=True)),
                        ("declaration_topic", json.dumps({"PriceArea": "DK1", "HourUTC": "2022-05-01T00:00:00",

@@ -11,7 +11,7 @@ from spotgrid.operators.records import add_drop_reason, cleaned_json, unwrap_fie
 from spotgrid.plans import producer as PJ
 from spotgrid.schemas import API_RESPONSES
 from spotgrid.sources.api import api_envelope_scan
-from spotgrid.sources.tables import read_api_responses
+from spotgrid.sources.tables import read_api_responses, read_market_records
 from tests import pyref
 
 
@@ -159,6 +159,12 @@ def test_publish_and_backfill_write_their_outputs(spark, odd):
     assert bad.count() == 0
 
 
+def test_backfilled_rows_report_by_insert_time(spark, odd, tmp_path):
+    loaded = PJ.response_backfill_job(spark, odd, str(tmp_path / "facts")).count()
+    stored = read_market_records(spark, path=str(tmp_path / "facts"))
+    assert stored.where("ingested_at is not null").count() == loaded > 0
+
+
 def test_union_feeds_pads_missing_columns(spark):
     from spotgrid.operators.records import union_feeds
     prices = spark.createDataFrame([("elspot_topic", "DK1", 10.0)], "source string, price_area string, spot_price_eur double")
