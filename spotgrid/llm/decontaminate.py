@@ -8,12 +8,13 @@
    items themselves among the rows, gives a latent space for every
    ``ITEMS`` items.  Passages close to an item by cosine are candidates.
 4. A candidate counts if the longest common subsequence covers most of the
-   item's words and the item's answer appears in the passage.  The answer is the
-   ``answer`` column if there is one, or else the item's closing words.
+   item's words.  If the benchmark has an ``answer`` column, most of the item's
+   answer must appear in the passage too.
 
 The benchmark is a small table by nature: its words travel with the tasks.
 
-Edge cases: null or empty items and texts never match; repeated rows are
+Edge cases: null or empty items and texts never match; an item without an
+answer needs none; repeated rows are
 reported once per id; an empty table or benchmark gives no rows.
 """
 
@@ -36,7 +37,6 @@ COSINE = 0.4
 COVERED = 0.7
 #: A passage that covers an item holds at least so many of the item's rarest words.
 RARE_WORDS = 3
-ANSWER_WORDS = 5
 ANSWER_FOUND = 0.6
 Store = Callable[[DataFrame], DataFrame]
 FOUND = "doc_id long, item_id long, cosine double, covered double"
@@ -44,7 +44,7 @@ FOUND = "doc_id long, item_id long, cosine double, covered double"
 
 @dataclass
 class Benchmark:
-    """Items as sequences of word numbers."""
+    """Items as sequences of word numbers, with the words of their answers, if any."""
 
     ids: np.ndarray
     items: list[np.ndarray]
@@ -53,7 +53,7 @@ class Benchmark:
 
     @property
     def stride(self) -> int:
-        return max(len(i) for i in self.items)
+        return max(len(i) + len(a) for i, a in zip(self.items, self.answers))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers, the vocabulary's size for other words."""
@@ -65,15 +65,16 @@ def read_benchmark(table: DataFrame) -> Benchmark | None:
     """Read the items; None if no item has any word."""
     columns = ["item_id", "text", *(["answer"] if "answer" in table.columns else [])]
     rows = [r for r in table.where("item_id is not null").select(*columns).orderBy("item_id").collect() if (r.text or "").strip()]
-    hashes, counts = words.hash_words([r.text for r in rows])
-    if not len(hashes):
+    if not rows:
         return None
+    hashes, counts = words.hash_words([r.text for r in rows] + [r.answer if "answer" in columns else None for r in rows])
     vocabulary, numbers = np.unique(hashes, return_inverse=True)
-    found = Benchmark(np.array([r.item_id for r in rows]), np.split(numbers, np.cumsum(counts)[:-1]), [], vocabulary)
-    for row, item in zip(rows, found.items):
-        own = words.hash_words([row.answer])[0] if "answer" in columns and row.answer else None
-        found.answers.append(item[-ANSWER_WORDS:] if own is None else found.numbers(own))
-    return found
+    parts = np.split(numbers, np.cumsum(counts)[:-1])
+    kept = [i for i in range(len(rows)) if len(parts[i])]
+    if not kept:
+        return None
+    return Benchmark(np.array([rows[i].item_id for i in kept]), [parts[i] for i in kept],
+                     [parts[len(rows) + i] for i in kept], vocabulary)
 
 
 def document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[int, np.ndarray]:
@@ -214,6 +215,8 @@ def contaminated(docs: DataFrame, benchmark_table: DataFrame, store: Store) -> D
         return docs.sparkSession.createDataFrame([], FOUND)
     total, frequencies = document_frequencies(docs, benchmark)
     weights = np.log((total + 1) / (frequencies + 0.5)).astype(np.float32)
+    # Words of answers alone don't say which item a passage is about.
+    weights[np.setdiff1d(np.arange(len(weights)), np.concatenate(benchmark.items))] = 0
     held = store(passages(docs, benchmark, weights))
     matches = None
     for first in range(0, len(benchmark.items), ITEMS):
@@ -233,8 +236,8 @@ def contaminated(docs: DataFrame, benchmark_table: DataFrame, store: Store) -> D
                     cosines = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)) @ latent.T
                     for p, i in zip(*np.nonzero(cosines >= COSINE)):
                         covered = common_subsequence(items[i], held[p]) / len(items[i])
-                        answered = np.isin(benchmark.answers[first + i], held[p]).mean()
-                        if covered >= COVERED and answered >= ANSWER_FOUND:
+                        answer = benchmark.answers[first + i]
+                        if covered >= COVERED and np.isin(answer, held[p]).sum() >= ANSWER_FOUND * len(answer):
                             found.append((part["doc_id"].iloc[p], benchmark.ids[first + i], float(cosines[p, i]), covered))
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "covered"])
 

@@ -40,6 +40,23 @@ def test_finds_exact_and_changed_passages(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == expected
 
 
+def test_finds_items_without_their_last_words(spark):
+    items = [[f"i{i}w{k}" for k in range(30)] for i in range(3)]
+    texts = [" ".join(["before"] * 20 + item[:25] + ["after"] * 20) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    rows = decontaminate.contaminated(documents(spark, texts), benchmark, lambda df: df.cache()).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_answers_of_their_own_words_must_appear(spark):
+    item = [f"w{k}" for k in range(30)]
+    texts = [" ".join(["before"] * at + item + after) for at in (0, 29, 30, 45) for after in (["forty", "two"], ["after"] * 9)]
+    benchmark = spark.createDataFrame(
+        [(0, " ".join(item), "forty two"), (1, " ".join(item), None), (2, " ".join(item), " ")], "item_id long, text string, answer string")
+    rows = decontaminate.contaminated(documents(spark, texts), benchmark, lambda df: df.cache()).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d in range(8) for i in (0, 1, 2) if i or d % 2 == 0}
+
+
 def test_whole_table_finds_every_copied_item(spark, sf001):
     docs = {r.doc_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     items = {r.item_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()}
