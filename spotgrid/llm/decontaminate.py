@@ -1,12 +1,12 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 1. Document frequencies of all words that the benchmark uses, over all documents.
-2. Documents are read as overlapping passages that hold any item in full.
-   Passages keep their benchmark words; those with too few of the items' rarest
+2. Items of similar length form a group.  For each group, documents are read as
+   overlapping passages that hold any of its items in full.  Passages keep their benchmark words; those with too few of the items' rarest
    words to cover any item are dropped.
 3. A distributed randomised SVD of these passages' TF-IDF vectors, with the
    items themselves among the rows, gives a latent space for every
-   ``ITEMS`` items.  Passages close to an item by cosine are candidates.
+   ``ITEMS`` items of a group.  Passages close to an item by cosine are candidates.
 4. A candidate counts if the longest common subsequence covers most of the
    item's words.  If the benchmark has an ``answer`` column, most of the item's
    answer must appear in the passage too.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ from spotgrid.llm import words
 ITEMS = 200
 RANK = 256
 COSINE = 0.4
+#: Items of one group are at most so many times as long as its shortest.
+SPREAD = 4
 COVERED = 0.7
 #: A passage that covers an item holds at least so many of the item's rarest words.
 RARE_WORDS = 3
@@ -51,6 +54,19 @@ class Benchmark:
     answers: list[np.ndarray]
     vocabulary: np.ndarray
 
+    def groups(self) -> list[Benchmark]:
+        """Benchmarks of items that are similar in length, answers included."""
+        sizes = np.array([len(i) + len(a) for i, a in zip(self.items, self.answers)])
+        found, order = [], np.argsort(sizes, kind="stable")
+        while len(order):
+            count = np.searchsorted(sizes[order], SPREAD * sizes[order[0]], "right")
+            found.append(self.part(np.sort(order[:count])))
+            order = order[count:]
+        return found
+
+    def part(self, chosen: np.ndarray) -> Benchmark:
+        return Benchmark(self.ids[chosen], [self.items[i] for i in chosen], [self.answers[i] for i in chosen], self.vocabulary)
+
     @property
     def stride(self) -> int:
         return max(len(i) + len(a) for i, a in zip(self.items, self.answers))
@@ -115,10 +131,11 @@ def rare_words(benchmark: Benchmark, weights: np.ndarray) -> tuple[np.ndarray, i
     return rare, least
 
 
-def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and the benchmark words of every passage with enough rare words to cover an item."""
-    size, stride = len(benchmark.vocabulary), benchmark.stride
-    rare, least = rare_words(benchmark, weights)
+def passages(docs: DataFrame, groups: list[Benchmark], weights: np.ndarray) -> DataFrame:
+    """``doc_id`` and the benchmark words of every passage with enough rare words to cover an item of its ``group``."""
+    size = len(weights)
+    cuts = [(group.stride, *rare_words(group, weights)) for group in groups]
+    benchmark = groups[0].part(np.arange(0))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,22 +143,24 @@ def passages(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> Data
             for first, last in words.in_chunks(texts):
                 hashes, counts = words.hash_words(texts[first:last])
                 numbers = benchmark.numbers(hashes)
-                telling = np.append(0, np.cumsum(rare[numbers]))
-                steps = np.maximum(-(-counts // stride) - 1, 1)
-                owner = np.repeat(np.arange(last - first), steps)
                 ends = np.cumsum(counts)
-                begin = (ends - counts)[owner] + stride * (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps))
-                end = np.minimum(begin + 2 * stride, ends[owner])
-                kept = np.flatnonzero(telling[end] - telling[begin] >= least)
-                if not len(kept):
-                    continue
-                held = [numbers[b:e] for b, e in zip(begin[kept], end[kept])]
-                yield pd.DataFrame({
-                    "doc_id": ids[first:last][owner[kept]],
-                    "words": [x[x < size].astype("<i4").tobytes() for x in held],
-                })
-
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(cut, "doc_id long, words binary")
+                for group, (stride, rare, least) in enumerate(cuts):
+                    telling = np.append(0, np.cumsum(rare[numbers]))
+                    steps = np.maximum(-(-counts // stride) - 1, 1)
+                    owner = np.repeat(np.arange(last - first), steps)
+                    begin = (ends - counts)[owner] + stride * (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps))
+                    end = np.minimum(begin + 2 * stride, ends[owner])
+                    kept = np.flatnonzero(telling[end] - telling[begin] >= least)
+                    if not len(kept):
+                        continue
+                    held = [numbers[b:e] for b, e in zip(begin[kept], end[kept])]
+                    yield pd.DataFrame({
+                        "group": group,
+                        "doc_id": ids[first:last][owner[kept]],
+                        "words": [x[x < size].astype("<i4").tobytes() for x in held],
+                    })
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(cut, "group int, doc_id long, words binary")
 
 
 def vectors(sequences: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
@@ -203,6 +222,31 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - state.bit_count()
 
 
+def search(held: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
+    """Matches of passages with items that share one latent space."""
+    items, answers = benchmark.items, benchmark.answers
+    rows = vectors(items, weights)
+    space = latent_space(held, rows, weights)
+    latent = rows @ space
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                texts = sequences(part["words"])
+                own = vectors(texts, weights) @ space
+                cosines = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)) @ latent.T
+                for p, i in zip(*np.nonzero(cosines >= COSINE)):
+                    covered = common_subsequence(items[i], texts[p]) / len(items[i])
+                    if covered >= COVERED and np.isin(answers[i], texts[p]).sum() >= ANSWER_FOUND * len(answers[i]):
+                        found.append((part["doc_id"].iloc[p], benchmark.ids[i], float(cosines[p, i]), covered))
+            yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "covered"])
+
+    return held.mapInPandas(match, FOUND)
+
+
 def contaminated(docs: DataFrame, benchmark_table: DataFrame, store: Store) -> DataFrame:
     """Documents that hold a benchmark item, word for word or slightly changed.
 
@@ -217,30 +261,10 @@ def contaminated(docs: DataFrame, benchmark_table: DataFrame, store: Store) -> D
     weights = np.log((total + 1) / (frequencies + 0.5)).astype(np.float32)
     # Words of answers alone don't say which item a passage is about.
     weights[np.setdiff1d(np.arange(len(weights)), np.concatenate(benchmark.items))] = 0
-    held = store(passages(docs, benchmark, weights))
-    matches = None
-    for first in range(0, len(benchmark.items), ITEMS):
-        items = benchmark.items[first:first + ITEMS]
-        rows = vectors(items, weights)
-        space = latent_space(held, rows, weights)
-        latent = rows @ space
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-
-        def search(batches, first=first, items=items, space=space, latent=latent):
-            for batch in batches:
-                found = []
-                for start in range(0, len(batch), 500):
-                    part = batch.iloc[start:start + 500]
-                    held = sequences(part["words"])
-                    own = vectors(held, weights) @ space
-                    cosines = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)) @ latent.T
-                    for p, i in zip(*np.nonzero(cosines >= COSINE)):
-                        covered = common_subsequence(items[i], held[p]) / len(items[i])
-                        answer = benchmark.answers[first + i]
-                        if covered >= COVERED and np.isin(answer, held[p]).sum() >= ANSWER_FOUND * len(answer):
-                            found.append((part["doc_id"].iloc[p], benchmark.ids[first + i], float(cosines[p, i]), covered))
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "covered"])
-
-        part = held.mapInPandas(search, FOUND)
-        matches = part if matches is None else matches.union(part)
+    groups = benchmark.groups()
+    held = store(passages(docs, groups, weights))
+    parts = [
+        search(held.where(F.col("group") == number), group.part(np.arange(first, min(first + ITEMS, len(group.items)))), weights)
+        for number, group in enumerate(groups) for first in range(0, len(group.items), ITEMS)]
+    matches = reduce(DataFrame.union, parts)
     return matches.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("covered").alias("covered"))

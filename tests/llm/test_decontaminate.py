@@ -57,6 +57,15 @@ def test_answers_of_their_own_words_must_appear(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d in range(8) for i in (0, 1, 2) if i or d % 2 == 0}
 
 
+def test_a_long_item_hides_no_short_ones(spark):
+    short = [[f"i{i}w{k}" for k in range(15)] for i in range(20)]
+    long = [f"long{k}" for k in range(600)]
+    texts = [" ".join(long[10 * i:10 * i + 380] + item) for i, item in enumerate(short)] + [" ".join(long)] + ["other text"] * 300
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([*short, long])], "item_id long, text string")
+    rows = decontaminate.contaminated(documents(spark, texts), benchmark, lambda df: df.cache()).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(21)}
+
+
 def test_whole_table_finds_every_copied_item(spark, sf001):
     docs = {r.doc_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     items = {r.item_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()}
