@@ -6,7 +6,9 @@
    words to cover any item are dropped.
 3. A distributed randomised SVD of these passages' TF-IDF vectors, with the
    items themselves among the rows, gives a latent space for every
-   ``ITEMS`` items of a group.  Passages close to an item by cosine are candidates.
+   ``ITEMS`` items of a group.  A passage is a candidate for an item if its
+   projection on the item there is as long as that of any passage covering the
+   item, however frequent the item's words are and whatever else it holds.
 4. A candidate counts if the longest common subsequence covers most of the
    item's words.  If the benchmark has an ``answer`` column, most of the item's
    answer must appear in the passage too.
@@ -34,7 +36,8 @@ from spotgrid.llm import words
 #: Items that share one latent space, and its dimensions.
 ITEMS = 200
 RANK = 256
-COSINE = 0.4
+#: Weight of words that nearly all documents hold.
+LEAST_WEIGHT = 0.1
 #: Items of one group are at most so many times as long as its shortest.
 SPREAD = 4
 COVERED = 0.7
@@ -163,13 +166,27 @@ def passages(docs: DataFrame, groups: list[Benchmark], weights: np.ndarray) -> D
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(cut, "group int, doc_id long, words binary")
 
 
-def vectors(sequences: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of unit length."""
+def weighted(sequences: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """TF-IDF vectors."""
     found = np.zeros((len(sequences), len(weights)), np.float32)
     terms = np.concatenate(sequences)
     row = np.repeat(np.arange(len(sequences)), [len(s) for s in sequences])
     np.add.at(found.reshape(-1), row * len(weights) + terms, weights[terms])
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    return found
+
+
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def least_projections(items: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Length that the projection of a covering passage on each item has at least.
+
+    It is reached by a passage that holds only the item's most frequent words.
+    The last digits are left to rounding.
+    """
+    lightest = [np.sort(weights[i] ** 2)[:int(np.ceil(COVERED * len(i) - 1e-9))].sum() for i in items]
+    return 0.99 * np.array(lightest) / np.linalg.norm(weighted(items, weights), axis=1)
 
 
 def sequences(column: pd.Series) -> list[np.ndarray]:
@@ -189,7 +206,7 @@ def latent_space(held: DataFrame, items: np.ndarray, weights: np.ndarray, seed:
         sums = np.zeros((len(weights), rank), np.float32)
         for batch in batches:
             for first in range(0, len(batch), 500):
-                rows = vectors(sequences(batch["words"].iloc[first:first + 500]), weights)
+                rows = unit(weighted(sequences(batch["words"].iloc[first:first + 500]), weights))
                 sums += rows.T @ (rows @ probes)
         full = np.flatnonzero(sums.any(axis=1))
         if len(full):
@@ -225,10 +242,9 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
 def search(held: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
     """Matches of passages with items that share one latent space."""
     items, answers = benchmark.items, benchmark.answers
-    rows = vectors(items, weights)
+    rows = unit(weighted(items, weights))
     space = latent_space(held, rows, weights)
-    latent = rows @ space
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    latent, least = unit(rows @ space), least_projections(items, weights)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,12 +252,12 @@ def search(held: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFr
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
                 texts = sequences(part["words"])
-                own = vectors(texts, weights) @ space
-                cosines = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)) @ latent.T
-                for p, i in zip(*np.nonzero(cosines >= COSINE)):
+                own = weighted(texts, weights) @ space
+                projections, lengths = own @ latent.T, np.linalg.norm(own, axis=1)
+                for p, i in zip(*np.nonzero(projections >= least)):
                     covered = common_subsequence(items[i], texts[p]) / len(items[i])
                     if covered >= COVERED and np.isin(answers[i], texts[p]).sum() >= ANSWER_FOUND * len(answers[i]):
-                        found.append((part["doc_id"].iloc[p], benchmark.ids[i], float(cosines[p, i]), covered))
+                        found.append((part["doc_id"].iloc[p], benchmark.ids[i], float(projections[p, i] / lengths[p]), covered))
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "covered"])
 
     return held.mapInPandas(match, FOUND)
@@ -258,7 +274,7 @@ def contaminated(docs: DataFrame, benchmark_table: DataFrame, store: Store) -> D
     if benchmark is None:
         return docs.sparkSession.createDataFrame([], FOUND)
     total, frequencies = document_frequencies(docs, benchmark)
-    weights = np.log((total + 1) / (frequencies + 0.5)).astype(np.float32)
+    weights = np.maximum(np.log((total + 1) / (frequencies + 0.5)), LEAST_WEIGHT).astype(np.float32)
     # Words of answers alone don't say which item a passage is about.
     weights[np.setdiff1d(np.arange(len(weights)), np.concatenate(benchmark.items))] = 0
     groups = benchmark.groups()

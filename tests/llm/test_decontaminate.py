@@ -66,6 +66,17 @@ def test_a_long_item_hides_no_short_ones(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(21)}
 
 
+def test_finds_a_short_item_in_many_documents(spark):
+    items = [[f"i{i}w{k}" for k in range(15)] for i in range(40)]
+    others = [word for item in items[1:] for word in item[::5]]
+    texts = [" ".join((items[0] if i % 3 == 0 else []) + others[i % 90:][:14]) for i in range(300)]
+    texts += [" ".join(items[0])] * 700  # now in most documents
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    for count in (300, 1000):
+        rows = decontaminate.contaminated(documents(spark, texts[:count]), benchmark, lambda df: df.cache()).collect()
+        assert {(r.doc_id, r.item_id) for r in rows} == {(i, 0) for i in range(count) if i % 3 == 0 or i >= 300}
+
+
 def test_whole_table_finds_every_copied_item(spark, sf001):
     docs = {r.doc_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     items = {r.item_id: " ".join(r.text.lower().split()) for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()}
