@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.llm import (
-    decontaminate, html_text, language, neardup, packing, quality, sharding, token_files, tokens, topk,
+    centroids, decontaminate, exact_dedup, fill_middle, html_text, language, neardup, packing, quality, sharding,
+    token_files, tokens, topk,
 )
 from spotgrid.llm.tables import read, stored
 from spotgrid.session import run_dir
 
 SHARDS = 40
+#: Components of a vector in ``embeddings``.
+DIMENSIONS = 64
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,3 +84,24 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     token_files.write_token_files(read(spark, tables, "documents"), path, tokens.default_tokenizer())
     return token_files.read_token_files(spark.read.parquet(path)).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Form and checksums of every document rearranged for filling in its middle."""
+    arranged = fill_middle.fill_in_middle(read(spark, tables, "documents"))
+    return arranged.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of the documents with equal texts stays."""
+    return exact_dedup.exact_duplicates(read(spark, tables, "documents"), lambda df: stored(df, "exact-duplicates"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every vector after ten rounds of k-means with eight centroids."""
+    vectors = read(spark, tables, "embeddings").select("vec_id", topk.whole_components("embedding").alias("values"))
+    return centroids.cluster_digests(
+        *centroids.cluster_vectors(vectors, lambda df: stored(df, "vector-clusters"), DIMENSIONS))
