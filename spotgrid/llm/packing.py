@@ -31,19 +31,19 @@ def cut(docs: DataFrame, spec: str, end_id: int, length: int, groups: int) -> Da
     """Tokenise each document and cut its ids into pieces of at most ``length``."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = tokens.encoder(spec)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = []
-                part = batch.iloc[first:first + 500]
-                for doc, key, ids in zip(part["doc_id"], part["deal"], encoder.encode(part["text"].tolist(), end_id)):
-                    rows += [
-                        (doc, start, len(ids), ids[start:start + length].tobytes(), (key + start // length) % groups)
-                        for start in range(0, len(ids), length)
-                    ]
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids", "room_group"])
-                out["doc_id"] = out["doc_id"].astype("Int64")
-                yield out
+        with tokens.encoder(spec) as encoder:
+            for batch in batches:
+                for first in range(0, len(batch), 500):
+                    rows = []
+                    part = batch.iloc[first:first + 500]
+                    for doc, key, ids in zip(part["doc_id"], part["deal"], encoder.encode(part["text"].tolist(), end_id)):
+                        rows += [
+                            (doc, start, len(ids), ids[start:start + length].tobytes(), (key + start // length) % groups)
+                            for start in range(0, len(ids), length)
+                        ]
+                    out = pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids", "room_group"])
+                    out["doc_id"] = out["doc_id"].astype("Int64")
+                    yield out
 
     deal = F.pmod(F.xxhash64("doc_id", F.lit("deal")), F.lit(2**40)).alias("deal")
     return docs.select("doc_id", "text", deal).mapInPandas(pieces, PIECES)

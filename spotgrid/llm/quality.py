@@ -4,7 +4,9 @@ An interpolated, modified Kneser-Ney model over runs of ``ORDER`` characters is
 estimated per language on the documents marked as trusted.  Documents are put
 into blocks; each block asks once for every distinct run it holds, so the
 joins with the sharded counts stay small against the text, however often runs
-repeat.  One trusted document in five is kept out of the model and sets the
+repeat.  The resulting probabilities go to the texts where a count shows that
+they are few, and the texts stay where they are; otherwise each block is joined
+with the probabilities it asked for.  Both ways give the same losses.  One trusted document in five is kept out of the model and sets the
 limit of its language: the ``QUANTILE`` of their perplexities (as mean loss)
 plus its distance from the median, so that text the model has not seen passes
 and text of another kind does not.
@@ -34,12 +36,15 @@ ORDER = 4
 #: Characters fold into 16 bits, so a run fits one 64-bit number.
 BITS = 16
 BLOCK_CHARS = 8_000_000
+#: Most probabilities, of 16 bytes each, sent to every worker.
+TABLE_ROWS = 2_000_000
 SLICE_CHARS = 1_000_000
 PRIOR = 300
 QUANTILE = 0.99
 #: One trusted document in so many sets the limit instead of teaching the model.
 HELD_OUT = 5
 LEARN, LIMIT = 1, 2
+SCORED = "doc_id long, lang string, use int, chars long, loss double"
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -66,8 +71,8 @@ def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
             first, size = i + 1, 0
 
 
-def blocks(docs: DataFrame) -> DataFrame:
-    """Compressed blocks of documents of one language, with their distinct runs and the trusted counts."""
+def blocks(docs: DataFrame, with_texts: bool) -> DataFrame:
+    """Blocks of documents of one language: distinct runs, trusted counts and, if asked for, compressed texts."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[tuple]] = {}
@@ -85,7 +90,7 @@ def blocks(docs: DataFrame) -> DataFrame:
             counted = pd.concat(counts).groupby(level=0).sum() if counts else pd.Series([], dtype="int64")
             return pd.DataFrame({
                 "lang": [lang], "doc_ids": [ids], "sizes": [[len(t) for t in texts]], "use": [use],
-                "packed": [zlib.compress("".join(texts).encode("utf-8", "surrogatepass"), 1)],
+                "packed": [zlib.compress("".join(texts).encode("utf-8", "surrogatepass"), 1) if with_texts else None],
                 "runs": [np.unique(np.concatenate(seen))],
                 "known_runs": [counted.index.to_numpy(np.int64)], "known_counts": [counted.to_numpy(np.int64)],
             })
@@ -147,8 +152,40 @@ def probabilities(counts: DataFrame, wanted: DataFrame, store: Store) -> DataFra
     return found
 
 
+def text_losses(texts: list[str], known: pd.Index, loss: np.ndarray) -> np.ndarray:
+    """Summed loss of each text, given the loss of every run that occurs."""
+    sizes = np.array([len(t) for t in texts])
+    sums = []
+    for first, last in slices(texts):
+        each = np.append(0, np.cumsum(loss[known.get_indexer(runs(texts[first:last]))]))
+        part = np.cumsum(sizes[first:last])
+        sums.append(each[part] - each[part - sizes[first:last]])
+    return np.concatenate(sums)
+
+
+def losses_in_place(docs: DataFrame, chances: DataFrame) -> DataFrame:
+    """Losses of all documents, with the whole table of probabilities at hand in every worker."""
+    table = chances.select("lang", "run", "p").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast({
+        lang: (part["run"].to_numpy(), -np.log(part["p"].to_numpy())) for lang, part in table.groupby("lang")})
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, pd.Index] = {}
+        for batch in batches:
+            for lang, part in batch.groupby("lang"):
+                texts = [t or "" for t in part["text"]]
+                found, loss = shared.value.get(lang, (np.zeros(0, np.int64), np.zeros(1)))
+                if lang not in known:
+                    known[lang] = pd.Index(found)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].astype("Int64").to_numpy(), "lang": lang, "use": part["use"].to_numpy(),
+                    "chars": [len(t) for t in texts], "loss": text_losses(texts, known[lang], loss)})
+
+    return docs.mapInPandas(score, SCORED)
+
+
 def losses(blocks: DataFrame) -> DataFrame:
-    """Summed negative log probability of every document in blocks that carry their answers."""
+    """Losses of every document in blocks that carry their answers."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,22 +193,33 @@ def losses(blocks: DataFrame) -> DataFrame:
                 text, sizes = zlib.decompress(row.packed).decode("utf-8", "surrogatepass"), np.asarray(row.sizes)
                 ends = np.cumsum(sizes).tolist()
                 texts = [text[e - n:e] for e, n in zip(ends, sizes.tolist())]
-                known = pd.Index(np.asarray(row.run, np.int64))
-                loss = -np.log(np.asarray(row.p))
-                sums = []
-                for first, last in slices(texts):
-                    each = np.append(0, np.cumsum(loss[known.get_indexer(runs(texts[first:last]))]))
-                    part = np.cumsum(sizes[first:last])
-                    sums.append(each[part] - each[part - sizes[first:last]])
+                loss = text_losses(texts, pd.Index(np.asarray(row.run, np.int64)), -np.log(np.asarray(row.p)))
                 yield pd.DataFrame({
                     "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"),
-                    "lang": row.lang, "use": np.asarray(row.use), "chars": sizes, "loss": np.concatenate(sums),
+                    "lang": row.lang, "use": np.asarray(row.use), "chars": sizes, "loss": loss,
                 })
 
-    return blocks.mapInPandas(score, "doc_id long, lang string, use int, chars long, loss double")
+    return blocks.mapInPandas(score, SCORED)
+
+
+def answered_blocks(docs: DataFrame, chances: DataFrame, store: Store) -> DataFrame:
+    """Blocks of texts, each with the probabilities of the runs it holds."""
+    held = store(blocks(docs, with_texts=True).withColumn("block", F.monotonically_increasing_id()))
+    asked = held.select("block", "lang", F.explode("runs").alias("run"))
+    answers = asked.join(chances, ["lang", "run"]).groupBy("block").agg(F.collect_list(F.struct("run", "p")).alias("answer"))
+    return held.select("block", "lang", "doc_ids", "sizes", "use", "packed").join(answers, "block", "left").select(
+        "lang", "doc_ids", "sizes", "use", "packed",
+        F.coalesce("answer.run", F.array().cast("array<bigint>")).alias("run"),
+        F.coalesce("answer.p", F.array().cast("array<double>")).alias("p"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, store: Store, quantile: float = QUANTILE) -> DataFrame:
+def judge(
+    docs: DataFrame,
+    trusted: DataFrame,
+    store: Store,
+    quantile: float = QUANTILE,
+    table_rows: int = TABLE_ROWS,
+) -> DataFrame:
     """Perplexity of every document and whether it is ``kept``.
 
     ``trusted`` holds the ``doc_id`` of documents to learn from; ``store`` writes
@@ -182,19 +230,16 @@ def judge(docs: DataFrame, trusted: DataFrame, store: Store, quantile: float = Q
     ids = trusted.select("doc_id").distinct().withColumn("use", F.when(fold == 0, LIMIT).otherwise(LEARN))
     marked = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(
         small_side(ids), "doc_id", "left")
-    held = store(blocks(marked.withColumn("use", F.coalesce("use", F.lit(0)))).withColumn(
-        "block", F.monotonically_increasing_id()))
+    marked = marked.withColumn("use", F.coalesce("use", F.lit(0)))
+    held = store(blocks(marked, with_texts=False))
     pairs = F.explode(F.arrays_zip(F.col("known_runs").alias("run"), F.col("known_counts").alias("n")))
     counts = store(held.select("lang", pairs.alias("pair")).groupBy("lang", F.col("pair.run").alias("run")).agg(
         F.sum("pair.n").alias("n")))
-    asked = held.select("block", "lang", F.explode("runs").alias("run"))
-    chances = probabilities(counts, store(asked.select("lang", "run").distinct()), store)
-    answers = asked.join(chances, ["lang", "run"]).groupBy("block").agg(F.collect_list(F.struct("run", "p")).alias("answer"))
-    answered = held.select("block", "lang", "doc_ids", "sizes", "use", "packed").join(answers, "block", "left").select(
-        "lang", "doc_ids", "sizes", "use", "packed",
-        F.coalesce("answer.run", F.array().cast("array<bigint>")).alias("run"),
-        F.coalesce("answer.p", F.array().cast("array<double>")).alias("p"))
-    scored = store(losses(answered))
+    chances = probabilities(counts, store(held.select("lang", F.explode("runs").alias("run")).distinct()), store)
+    if chances.count() <= table_rows:
+        scored = store(losses_in_place(marked, chances))
+    else:
+        scored = store(losses(answered_blocks(marked, chances, store)))
     # One row per language.
     usual = scored.where("use > 0 and chars > 0").groupBy("lang").agg((F.sum("loss") / F.sum("chars")).alias("usual"))
     drawn = scored.join(F.broadcast(usual), "lang", "left").withColumn(

@@ -100,7 +100,7 @@ def write_token_files(
     spec = tokens.read_tokenizer(tokenizer)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, before = tokens.encoder(spec), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         held: list[np.ndarray] = []
 
@@ -113,15 +113,16 @@ def write_token_files(
             })
 
         size = 0
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode([text], end_id)[0]
-                doc_ids.append(None if pd.isna(doc) else int(doc))
-                held.append(ids)
-                size += len(ids)
-                if size >= block_ids:
-                    yield close()
-                    doc_ids, held, size, before = [], [], 0, before + size
+        with tokens.encoder(spec) as encoder:
+            for batch in batches:
+                for doc, text in zip(batch["doc_id"], batch["text"]):
+                    ids = encoder.encode([text], end_id)[0]
+                    doc_ids.append(None if pd.isna(doc) else int(doc))
+                    held.append(ids)
+                    size += len(ids)
+                    if size >= block_ids:
+                        yield close()
+                        doc_ids, held, size, before = [], [], 0, before + size
         if held:
             yield close()
 

@@ -10,12 +10,18 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 
 #: Punctuation that never joins the word before it; an apostrophe can.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: First bytes of the combining marks that join Latin letters, U+0300 to U+036F.
+MARK_BYTES = (b"\xcc", b"\xcd")
+#: Seconds without a task after which a worker lets go of its encoder.
+IDLE_SECONDS = 5
 #: Most stretches a worker remembers; it starts afresh beyond that.
 REMEMBERED = 400_000
 
@@ -76,7 +82,9 @@ class Encoder:
 
     def _stretches(self, text: str) -> list[bytes]:
         raw = text.encode()
-        if self._by_word:  # case makes no difference, except where it would complete a special token
+        # Case makes no difference, except where it would complete a special token or where
+        # a small letter, unlike its capital, forms one character with the mark after it.
+        if self._by_word and not any(lead in raw for lead in MARK_BYTES):
             lower = raw.lower()
             if not any(token in lower for token in self._special):
                 raw = lower
@@ -103,7 +111,26 @@ def plain_letters(text: str) -> bool:
     return text.isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and text.lower().isalpha()
 
 
-@lru_cache(maxsize=2)
-def encoder(spec: str) -> Encoder:
-    """The worker's encoder for this tokenizer, kept between tasks."""
-    return Encoder(spec)
+_held: dict[str, Encoder] = {}
+_idle: list[Timer] = []
+
+
+@contextmanager
+def encoder(spec: str) -> Iterator[Encoder]:
+    """The worker's encoder for this tokenizer.
+
+    It stays for tasks that follow soon, with the stretches it has learnt, and
+    leaves its memory to other work after that.
+    """
+    while _idle:
+        _idle.pop().cancel()
+    found = _held.get(spec) or Encoder(spec)
+    _held.clear()
+    _held[spec] = found
+    try:
+        yield found
+    finally:
+        timer = Timer(IDLE_SECONDS, _held.clear)
+        timer.daemon = True
+        timer.start()
+        _idle.append(timer)

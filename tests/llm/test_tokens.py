@@ -26,6 +26,17 @@ def test_encoding_equals_the_library(name):
     assert [x.tolist() for x in encoder.encode(texts, 2)] == plain(name, texts, 2)
 
 
+def test_encoding_of_random_letters_and_marks_equals_the_library():
+    rng, encoder = np.random.default_rng(12), tokens.Encoder(tokens.read_tokenizer(tokens.default_tokenizer()))
+    # Made-up texts of capitals, combining marks, special casing and any other characters.
+    some = [*"HJTWYAKhjtwyak .'", *map(chr, range(0x300, 0x370)), *"\u0130\u03a3\u212a\u212b\u01c5\u1e9e\u05b4", *"<|endoftext|>"]
+    texts = ["H\u0331ad", "J\u030c", "T\u0308", "W\u030a", "H\u05b4\u0331"]
+    texts += ["".join(rng.choice(some, 12)) for _ in range(6000)]
+    anything = np.concatenate([np.arange(1, 0xD800), np.arange(0xE000, 0x11000)])
+    texts += ["".join(map(chr, rng.choice(anything, 12))) + rng.choice(some) for _ in range(6000)]
+    assert [x.tolist() for x in encoder.encode(texts, 2)] == plain("word_bpe_49k.json", texts, 2)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 70000) | st.integers(0, 1), max_size=90), min_size=1, max_size=5))
 def test_words_round_trip(documents_ids):
