@@ -15,7 +15,8 @@ from spotgrid.llm.tables import read, small_side, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(small_side(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    ids = stored(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(small_side(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -25,9 +26,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     found = stored(language.predict(docs, model), "languages")
     missing = docs.where("lang is null").select("doc_id").distinct()
     filled = found.join(missing, "doc_id", "left_semi").where(F.col("lang_pred") != language.UNKNOWN).groupBy("doc_id").agg(
-        F.first("lang_pred").alias("lang_found"))
+        F.first("lang_pred").alias("lang_pred"))
     kept = _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
-    return kept.join(small_side(filled), "doc_id", "left").withColumn("lang", F.coalesce("lang", "lang_found")).select(*docs.columns)
+    joined = kept.alias("doc").join(small_side(filled).alias("found"), "doc_id", "left")
+    return joined.select(*(
+        F.coalesce("doc.lang", "found.lang_pred").alias("lang") if name == "lang" else F.col(f"doc.`{name}`")
+        for name in docs.columns))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
