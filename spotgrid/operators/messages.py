@@ -36,6 +36,12 @@ INVALID_JSON = "Invalid JSON"
 
 # Reasons the stream ingest rejects a message.
 REJECT_NULL, REJECT_INVALID, REJECT_NOT_OBJECT = "null value", "invalid JSON", "not an object"
+REJECT_NO_KEY = "Missing message key"
+
+
+def has_key() -> Column:
+    """Whether a message can be told from others; only such messages can be copies."""
+    return F.col("partition").isNotNull() & F.col("offset").isNotNull()
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
@@ -215,6 +221,7 @@ def validated_rows(validated: DataFrame) -> DataFrame:
         F.when(acc & is_price, dkk).alias("spot_price_dkk"),
         F.when(acc, F.to_json(F.transform_values(as_map(F.col("v")), rewrite))).otherwise(F.col("value"))
         .alias("payload"),
+        "broker_ts",
         "reason",
         F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
@@ -222,7 +229,7 @@ def validated_rows(validated: DataFrame) -> DataFrame:
 
 def validated_fact_rows(validated: DataFrame) -> DataFrame:
     """Accepted messages as fact rows under their content id, SpotPriceDKK stored as a number."""
-    return validated_rows(validated).where(F.col("status") == "accepted").drop("reason", "status")
+    return validated_rows(validated).where(F.col("status") == "accepted").drop("broker_ts", "reason", "status")
 
 
 def reject_reasons_summary(validated: DataFrame) -> DataFrame:
