@@ -19,7 +19,7 @@ from spotgrid.functions.jsonv import (
 from spotgrid.functions.numbers import python_float_text
 from spotgrid.functions.text import clean_area, strip_space
 from spotgrid.functions.time import hours_between, parse_hour_text
-from spotgrid.operators.records import FACT_KEYS, project_by_topic
+from spotgrid.operators.records import FACT_KEYS, add_drop_reason, cleaned_json, project_by_topic, unwrap_fields
 from spotgrid.schemas import PRICE_TOPIC, PRODUCTION_TOPIC
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -179,19 +179,40 @@ def validate_messages(msgs: DataFrame) -> DataFrame:
 
     Keeps ``v`` (the parsed value) for writers of the accepted rows.
     """
-    dec = with_fields(decode(distinct_messages(msgs)), "v", _CHECKED_KEYS)
+    return check_messages(distinct_messages(msgs))
+
+
+def check_messages(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validate messages that are distinct already, with the columns ``keep`` as they are."""
+    dec = with_fields(decode(msgs), "v", _CHECKED_KEYS)
     dec = dec.withColumn("_dkk", dkk_number(F.col("_x_SpotPriceDKK"), F.col("_k_SpotPriceDKK")))
     dec = dec.withColumn("_missing", _missing_key(F.col("topic")))
     dec = dec.withColumn("reason", validation_reason(F.col("topic"), F.col("is_object")))
     hashed = [f"_{part}_{k}" for k in HASHED_KEYS for part in ("x", "t")]
-    out = evaluate_once(dec.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", *hashed))
+    out = evaluate_once(dec.select(*MESSAGE_KEY, "broker_ts", "value", *keep, "v", "is_object", "reason", *hashed))
     # the id is derived after the evaluation point, so reports that do not
     # need it (reason summaries) prune it away
     sid = F.when(F.col("reason").isNull(), stable_event_id(F.col("topic"), prefix="_"))
-    return out.select(*MESSAGE_KEY, "broker_ts", "value", "v", "is_object", "reason", sid.alias("stable_id"))
+    return out.select(*MESSAGE_KEY, "broker_ts", "value", *keep, "v", "is_object", "reason", sid.alias("stable_id"))
+
+
+def repair_messages(rejects: DataFrame) -> DataFrame:
+    """Rejected messages after cleaning, validated again.
+
+    ``rejects`` are distinct messages with the ``first_reason`` they were
+    rejected for.  A value that is a JSON object is unwrapped and cleaned as
+    records are before they are published; ``value`` is the cleaned record, null
+    where there is none, and ``reason`` then stays the first one.
+    """
+    objects = decode(rejects).withColumn("_r", F.when(F.col("is_object"), unwrap_fields(F.col("v"))))
+    cleaned = add_drop_reason(objects.select(*rejects.columns, "_r"), "_r")
+    repaired = cleaned.withColumn("value", F.when(F.col("dropped_by").isNull(), cleaned_json(F.col("_r"))))
+    checked = check_messages(evaluate_once(repaired.select(*rejects.columns)), keep=("first_reason",))
+    return checked.withColumn(
+        "reason", F.when(F.col("value").isNull(), F.col("first_reason")).otherwise(F.col("reason")))
 
 
-def validated_rows(validated: DataFrame) -> DataFrame:
+def validated_rows(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every validated message as one output row with a ``status`` of accepted or rejected.
 
     Accepted messages become fact rows under their content id, with
@@ -222,6 +243,7 @@ def validated_rows(validated: DataFrame) -> DataFrame:
         F.when(acc, F.to_json(F.transform_values(as_map(F.col("v")), rewrite))).otherwise(F.col("value"))
         .alias("payload"),
         "broker_ts",
+        *keep,
         "reason",
         F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )

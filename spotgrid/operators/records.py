@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.jsonv import (
-    BOOLEAN, MISSING, NUMBER, STRING, as_map, evaluate_once, field, fk, number_of, text_of, with_fields,
+    BOOLEAN, MISSING, NUMBER, STRING, as_map, canonical_text, evaluate_once, field, fk, number_of, parse, text_of,
+    with_fields,
 )
 from spotgrid.functions.text import clean_area
 from spotgrid.functions.time import parse_hour_text
@@ -122,3 +123,19 @@ def union_feeds(*feeds: DataFrame, source_col: str = "source") -> DataFrame:
     if source_col not in out.columns:
         raise ValueError(f"feeds must carry a {source_col!r} column")
     return out
+
+
+def compact_facts(facts: DataFrame) -> DataFrame:
+    """One row per stored record, with ``n_copies``, the number of fact rows that held it.
+
+    Rows hold the same record if their source is equal and their payloads are
+    equal as JSON values; a payload that is not valid JSON equals only the same
+    text.  A copy with a time is kept before one without, then the one stored
+    first.  Copies meet under a digest of the record, and only the best copy of
+    each task is sent on, so a record stored very often costs one row a task.
+    """
+    record = F.coalesce(canonical_text(parse(F.col("payload"))), F.col("payload"))
+    best = F.struct(F.col("timestamp").isNull().alias("untimed"), "ingested_at", "event_id", F.struct(*facts.columns).alias("row"))
+    kept = facts.select("source", F.sha2(record, 256).alias("record"), best.alias("best")).groupBy("source", "record").agg(
+        F.min("best").alias("best"), F.count("*").alias("n_copies"))
+    return kept.select("best.row.*", "n_copies")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotgrid.operators import areas as A
 from spotgrid.operators import latest as L
 from spotgrid.operators import series as S
+from spotgrid.operators.forecast import price_forecast, price_forecast_backtest, production_forecast
 from spotgrid.sources.tables import read_market_records
 
 
@@ -90,13 +92,11 @@ def approx_distinct_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def price_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day hourly spot price forecast per area."""
-    from spotgrid.operators.forecast import price_forecast
     return price_forecast(_facts(spark, tables_dir))
 
 
 def production_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day hourly production forecast per area and production type."""
-    from spotgrid.operators.forecast import production_forecast
     return production_forecast(_facts(spark, tables_dir))
 
 
@@ -114,3 +114,18 @@ def production_hour_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_offpeak_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak and off-peak mean price per local delivery day and area, and the peak premium."""
     return S.peak_offpeak_price(_facts(spark, tables_dir))
+
+
+def area_price_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly prices between every two areas."""
+    return A.area_price_correlation(_facts(spark, tables_dir))
+
+
+def area_daily_price_range_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of each day ranked by intraday price range."""
+    return A.area_daily_price_range_rank(S.intraday_price_volatility(_facts(spark, tables_dir)))
+
+
+def price_forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error of the price forecast and of a naive one, per area."""
+    return price_forecast_backtest(_facts(spark, tables_dir))

@@ -10,6 +10,16 @@ API_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+API_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("range_start", T.TimestampType()),
+    T.StructField("range_end", T.TimestampType()),
+    T.StructField("row_limit", T.IntegerType()),
+    T.StructField("response_id", T.LongType()),
+])
+
 TOPIC_MESSAGES = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),

@@ -1,4 +1,4 @@
-"""Readers of the four project tables, with fixed schemas (no inference).
+"""Readers of the project's tables, with fixed schemas (no inference).
 
 Each reader takes the folder that holds the tables (``<name>.parquet`` inside
 it) or, with ``path=``, the exact location of one table.
@@ -24,6 +24,10 @@ def read_api_responses(spark: SparkSession, tables_dir: str | None = None, path:
     return _read(spark, schemas.API_RESPONSES, tables_dir, "api_responses", path)
 
 
+def read_api_requests(spark: SparkSession, tables_dir: str | None = None, path: str | None = None) -> DataFrame:
+    return _read(spark, schemas.API_REQUESTS, tables_dir, "api_requests", path)
+
+
 def read_topic_messages(spark: SparkSession, tables_dir: str | None = None, path: str | None = None) -> DataFrame:
     return _read(spark, schemas.TOPIC_MESSAGES, tables_dir, "topic_messages", path)
 

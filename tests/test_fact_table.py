@@ -1,6 +1,8 @@
 """The standing fact table over repeated runs, and the way from responses to the dashboard."""
 
+import datetime as dt
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,12 @@ from spotgrid.operators import messages as MS
 from spotgrid.operators import producer as P
 from spotgrid.plans import fact_table as FT
 from spotgrid.plans import market
+from spotgrid.operators.records import compact_facts
 from spotgrid.plans.messages import validated_ingest_job
-from spotgrid.sources.tables import read_api_responses, read_topic_messages
+from spotgrid.schemas import MARKET_RECORDS
+from spotgrid.sources.tables import read_api_responses, read_market_records, read_topic_messages
+from spotgrid.sources.versions import current_version, publish_version
+from tests import pyref
 from tests.compare import assert_same_rows, spark_rows
 
 VALUES = ["timestamp", "price_area", "production_type", "production_mwh", "co2_per_kwh", "spot_price_eur"]
@@ -90,3 +96,77 @@ def test_a_lost_message_stops_the_run(spark, store, sf0001):
     lost.write.mode("append").parquet(f"{store}/topic_messages.parquet")
     with pytest.raises(RuntimeError, match="fact rows stored"):
         FT.responses_to_dashboard_job(spark, sf0001, store=store)
+
+
+# ------------------------------------------------------------------ quarantine
+
+def plain_replay(messages):
+    """{key: (first_reason, recovered, reason, stable_id)} of every rejected message."""
+    found = {}
+    for topic, partition, offset, value in messages:
+        record, ok = pyref.strict_loads(value)
+        record = record if ok else None
+        first = pyref.reject_reason(topic, record)
+        if first is None:
+            continue
+        cleaned = pyref.unwrap(record)
+        if not isinstance(record, dict) or pyref.drop_reason(cleaned):
+            found[topic, partition, offset] = (first, False, first, None)
+            continue
+        cleaned = pyref.clean(cleaned)
+        second = pyref.reject_reason(topic, cleaned)
+        found[topic, partition, offset] = (first, second is None, second, None if second else pyref.content_id(topic, cleaned))
+    return found
+
+
+def test_replay_recovers_each_message_once(spark, store, sf001):
+    messages = read_topic_messages(spark, sf001)
+    expected = plain_replay(messages.select(*MS.MESSAGE_KEY, "value").distinct().collect())
+    replayed = FT.quarantine_replay_job(spark, sf001, store)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in replayed.collect()}
+    assert found == expected and 0 < sum(r[1] for r in found.values()) < len(found)
+
+    stored = FT.stored_records(spark, store).count()
+    assert stored == messages.select(*MS.MESSAGE_KEY).distinct().count() - sum(not r[1] for r in found.values())
+    held = {tuple(r)[:3]: (r.first_reason, r.last_reason) for r in FT.quarantined_messages(spark, store).collect()}
+    assert held == {k: (first, reason) for k, (first, recovered, reason, _) in found.items() if not recovered}
+    FT.load_messages(spark, messages, store)
+    again = FT.replay_quarantine(spark, store)
+    assert again.where("recovered").isEmpty() and again.count() == len(held)
+    assert FT.stored_records(spark, store).count() == stored
+
+
+# ------------------------------------------------------------------ compaction
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_compaction_equals_plain_python(spark, folder, request):
+    facts = read_market_records(spark, request.getfixturevalue(folder))
+    groups = defaultdict(list)
+    for row in facts.collect():
+        groups[row.source, pyref.canonical(row.payload)].append(row)
+    expected = {
+        min((r.timestamp is None, r.ingested_at, r.event_id) for r in rows)[2]: len(rows) for rows in groups.values()}
+    table = FT.fact_table_compaction_job(spark, request.getfixturevalue(folder))
+    assert {r.event_id: r.n_copies for r in table.collect()} == expected
+    assert table.drop("n_copies").exceptAll(facts).isEmpty()
+    assert {r.n_copies for r in compact_facts(table.drop("n_copies")).collect()} == {1}
+
+
+def test_records_are_compared_as_values(spark):
+    when = dt.datetime(2024, 3, 1)
+    payloads = ['{"a": 100, "b": null}', '{"b":null,"a":1e2}', '{"a": 100.0, "b": null}', '{"a": 100}', '{"a": "100", "b": null}',
+                '{"a": NaN}', '{"a":NaN}', '{"a": NaN}', '{"a": 1, "a": 1}']  # made-up payloads
+    rows = [(f"e{i}", None if i == 0 else when, "t", None, None, None, None, None, p, when + dt.timedelta(hours=i // 2))
+            for i, p in enumerate(payloads)]
+    found = compact_facts(spark.createDataFrame(rows, MARKET_RECORDS)).collect()
+    assert {r.event_id: r.n_copies for r in found} == {"e1": 3, "e3": 1, "e4": 1, "e5": 2, "e6": 1, "e8": 1}
+
+
+def test_a_new_version_replaces_the_old_one_in_one_step(spark, store):
+    publish_version(spark.range(3), store)
+    old = current_version(spark, store)
+    spark.range(7).write.parquet(f"{store}/unfinished")  # a version whose writer stopped before naming it
+    assert current_version(spark, store).count() == 3
+    publish_version(spark.range(5), store, number=2)
+    publish_version(spark.range(9), store, number=1)  # an older state that arrives late
+    assert (current_version(spark, store).count(), old.count()) == (5, 3)

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spotgrid.functions.time import utc_hour
-from spotgrid.operators.forecast import price_forecast, production_forecast
+from spotgrid.operators.forecast import day_ahead_prices, price_forecast, price_forecast_backtest, production_forecast
 from spotgrid.schemas import MARKET_RECORDS
 from spotgrid.sources.tables import read_market_records
 
@@ -21,12 +22,9 @@ def test_profile_on_built_series(spark):
     facts = spark.createDataFrame(rows, MARKET_RECORDS)
     got = {r.forecast_hour: (r.price_forecast, r.n_days) for r in price_forecast(facts).collect()}
     assert len(got) == 24
-    values = [got[dt.datetime(2024, 3, 11, h)] for h in range(24)]
-    level = sorted(10.0 + h for h in range(24))[11]
-    for h, (price, n) in enumerate(values):
-        assert n == 10
-        assert min(level, 10.0 + h) - 1e-9 <= price <= max(level, 10.0 + h) + 1e-9
-        assert price == pytest.approx(level + (10.0 + h - level) * 10 / 20)
+    for h in range(24):  # ten equal days forecast an eleventh
+        price, n = got[dt.datetime(2024, 3, 11, h)]
+        assert n == 10 and price == pytest.approx(10.0 + h, abs=2)
     prod = production_forecast(facts).collect()
     assert {(r.area, r.production_type) for r in prod} == {("DK1", "Wind")}
     by_hour = sorted((r.forecast_hour.hour, r.production_forecast) for r in prod)
@@ -52,3 +50,49 @@ def test_held_out_accuracy_beats_naive_mean(spark, sf001):
                        F.count("*").alias("n")).first()
     assert stats.n >= 20
     assert stats.mae < stats.naive_mae
+
+
+def hourly_facts(spark, prices, production=None, start=dt.datetime(2024, 1, 1)):
+    """Made-up facts with one price an hour and, if given, one production figure."""
+    rows = []
+    for h, price in enumerate(prices):
+        ts = start + dt.timedelta(hours=h)
+        rows.append((f"p{h}", ts, "elspot_topic", "DK1", None, None, None, float(price), "{}", ts))
+        if production is not None:
+            rows.append((f"q{h}", ts, "declaration_topic", "DK1", "Wind", float(production[h]), None, None, "{}", ts))
+    return spark.createDataFrame(rows, MARKET_RECORDS)
+
+
+def test_backtest_scores_every_hour_with_an_earlier_price(spark, sf001):
+    facts = read_market_records(spark, sf001)
+    table = facts.select("timestamp", "price_area", "spot_price_eur").toPandas().dropna()
+    table = table[np.isfinite(table["spot_price_eur"])]
+    table["hour"] = table["timestamp"].dt.floor("h")
+    hourly = table.groupby(["price_area", "hour"])["spot_price_eur"].mean().reset_index()
+    hourly["naive"] = hourly.groupby(["price_area", hourly["hour"].dt.hour])["spot_price_eur"].shift()
+    hourly = hourly.dropna()
+    expected = {a: (len(g), (g["spot_price_eur"] - g["naive"]).abs().mean()) for a, g in hourly.groupby("price_area")}
+    found = price_forecast_backtest(facts).collect()
+    assert {r.area: (r.n_hours, pytest.approx(r.mae_naive)) for r in found} == expected
+    assert sum(r.n_hours * r.mae_forecast for r in found) < sum(r.n_hours * r.mae_naive for r in found)
+
+
+def test_forecasts_see_earlier_days_only(spark):
+    rng = np.random.default_rng(3)
+    prices, wind = 50 + 9 * rng.normal(size=24 * 40), 100 + 30 * rng.normal(size=24 * 40)
+    changed = prices.copy()
+    changed[24 * 30:] *= -7
+    before, after = (
+        {(r.day, r.hod): r.forecast for r in day_ahead_prices(hourly_facts(spark, p, wind)).collect()} for p in (prices, changed))
+    first = min(day for day, _ in before)
+    assert all(after[k] == v for k, v in before.items() if k[0] <= first + 30)
+    assert any(after[k] != v for k, v in before.items())
+
+
+def test_backtest_beats_naive_on_usual_series(spark):
+    rng, hours = np.random.default_rng(4), np.arange(24 * 60)
+    noise = rng.normal(size=len(hours))
+    windy = np.repeat(np.convolve(rng.normal(size=61), [1, 0.9], "valid"), 24)
+    for prices in (50 + 10 * noise, 50 + 20 * np.sin(hours * np.pi / 12) + 5 * noise, 50 + hours / 20 + 3 * noise, 50 - 20 * windy + 4 * noise):
+        row = price_forecast_backtest(hourly_facts(spark, prices, 500 + 100 * windy)).first()
+        assert row.n_hours == len(hours) - 24 and row.mae_forecast < row.mae_naive
