@@ -62,39 +62,42 @@ def decode(msgs: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- ingest
 
-def ingest_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded messages of the two topics into fact rows and rejects.
+STORED, REJECTED = "stored", "rejected"
+
+
+def ingest_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded messages of the two topics as fact rows, with a ``status`` of stored or rejected.
 
     No unwrapping and no cleaning: the payload is stored as received.  The
     event id derives from the message key, so a replayed batch writes the
-    same ids.  Returns ``(rows, rejects)``.
+    same ids.  Rejects keep their value as payload and have a ``reason``.
     """
-    ok = F.col("is_object")
-    proj = project_by_topic(F.col("topic"))
-    rows = with_fields(decoded.where(ok), "v", FACT_KEYS).select(
-        F.col("topic").alias("source"),
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        message_event_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("event_id"),
-        proj["timestamp"], proj["price_area"], proj["production_type"], proj["production_mwh"],
-        proj["co2_per_kwh"], proj["spot_price_eur"],
-        F.col("value").alias("payload"),
-        "broker_ts",
-    )
-    rows = evaluate_once(rows)
     reason = (
-        F.when(F.col("value").isNull(), F.lit(REJECT_NULL))
+        F.when(~has_key(), F.lit(REJECT_NO_KEY))
+        .when(F.col("value").isNull(), F.lit(REJECT_NULL))
         .when(F.col("v").isNull(), F.lit(REJECT_INVALID))
-        .otherwise(F.lit(REJECT_NOT_OBJECT))
+        .when(~F.col("is_object"), F.lit(REJECT_NOT_OBJECT))
+    )
+    stored = F.col("reason").isNull()
+    facts = project_by_topic(F.col("topic")) | {
+        "event_id": message_event_id(F.col("topic"), F.col("partition"), F.col("offset"))}
+    rows = with_fields(decoded.withColumn("reason", reason), "v", FACT_KEYS).select(
+        F.col("topic").alias("source"), F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        *(F.when(stored, column).alias(name) for name, column in facts.items()),
+        F.col("value").alias("payload"), "broker_ts", "reason",
+        F.when(stored, F.lit(STORED)).otherwise(F.lit(REJECTED)).alias("status"),
     )
-    rejects = decoded.where(~ok).select(*MESSAGE_KEY, "broker_ts", "value", reason.alias("reason"))
-    return rows, rejects
+    return evaluate_once(rows)
 
 
 def ingest_messages(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Batch form of the stream ingest: distinct messages of the two topics to (rows, rejects)."""
     on_topics = msgs.where(F.col("topic").isin(*TOPICS))
-    return ingest_decoded(decode(distinct_messages(on_topics)))
+    ingested = ingest_rows(decode(distinct_messages(on_topics)))
+    rejects = ingested.where(F.col("status") == REJECTED).select(
+        F.col("source").alias("topic"), F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),
+        "broker_ts", F.col("payload").alias("value"), "reason")
+    return ingested.where(F.col("status") == STORED).select(*FACT_COLUMNS, "broker_ts"), rejects
 
 
 FACT_COLUMNS = [
