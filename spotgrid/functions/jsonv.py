@@ -124,9 +124,9 @@ def as_number(x: Column, allow_bool: bool = False, kind: Column | None = None) -
     return out
 
 
-def _each_token(x: Column, change: Callable[[Column], Column]) -> Column:
-    """JSON text of a variant with every token rewritten."""
-    return F.array_join(F.transform(F.regexp_extract_all(F.to_json(x), F.lit(_TOKEN), F.lit(1)), change), "")
+def _each_token(text: Column, change: Callable[[Column], Column]) -> Column:
+    """JSON text with every token rewritten."""
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(1)), change), "")
 
 
 def canonical_text(x: Column) -> Column:
@@ -140,13 +140,26 @@ def canonical_text(x: Column) -> Column:
         text = F.when(whole.cast("double") == number, whole.cast("string")).otherwise(number.cast("string"))
         return F.when(token.rlike(r"^-?[0-9]+[.eE]"), text).otherwise(token)
 
-    return _each_token(x, spell)
+    return _each_token(F.to_json(x), spell)
 
 
-def _python_nested(x: Column) -> Column:
-    """An array or object as Python's ``str()`` prints it, object keys in sorted order."""
+def _python_escapes(text: Column) -> Column:
+    """Control characters inside a JSON string as Python spells them (``\\x01`` for ``\\u0001``)."""
+    spelt = {f"\\u{code:04X}": code for code in range(32)} | {"\\b": 8, "\\f": 12}
+
+    def respell(part: Column) -> Column:
+        for json, code in spelt.items():
+            part = F.replace(part, F.lit(json), F.lit(repr(chr(code))[1:-1]))
+        return part
+
+    # A backslash that stands for itself is never part of another escape.
+    return F.array_join(F.transform(F.split(text, r"\\\\"), respell), "\\\\")
+
+
+def _python_nested(text: Column) -> Column:
+    """The JSON text of an array or object as Python's ``str()`` prints the decoded value."""
     def show(token: Column) -> Column:
-        text = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('\\"'), F.lit('"'))
+        text = F.replace(_python_escapes(token.substr(F.lit(2), F.length(token) - 2)), F.lit('\\"'), F.lit('"'))
         quoted = F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
             F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
         between = token
@@ -158,16 +171,17 @@ def _python_nested(x: Column) -> Column:
             .otherwise(between)
         )
 
-    return _each_token(x, show)
+    return _each_token(text, show)
 
 
-def python_text(x: Column, t: Column | None = None) -> Column:
+def python_text(x: Column, t: Column | None = None, text: Column | None = None) -> Column:
     """The value as Python's ``str()`` prints the decoded JSON value.
 
     Missing and null print as None, booleans as True/False, integers as digits
     and fractional numbers as Python floats (7.5, 60000.0).  Arrays and objects
     print with Python's quotes and spaces.  ``t`` may pass a precomputed
-    ``schema_of_variant(x)``.
+    ``schema_of_variant(x)`` and ``text`` the value's own JSON text, which keeps
+    the order of an object's keys; without it they are sorted.
     """
     t = F.schema_of_variant(x) if t is None else t
     is_int = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
@@ -177,7 +191,7 @@ def python_text(x: Column, t: Column | None = None) -> Column:
         .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(is_int, F.try_variant_get(x, "$", "string"))
         .when(t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), python_float_text(F.try_variant_get(x, "$", "double")))
-        .otherwise(_python_nested(x))
+        .otherwise(_python_nested(F.to_json(x) if text is None else text))
     )
 
 

@@ -35,6 +35,15 @@ def parse_float(text: Column) -> Column:
     )
 
 
+def decimal_text(x: Column) -> Column:
+    """A double without an exponent and with at least one digit after the point: 60000.0, 100000000000000000000.0.
+
+    The digits are the fewest that read back as the same double.
+    """
+    large = (F.abs(x) >= 1e16) & (F.abs(x) < 1e38)
+    return F.when(large, F.concat(x.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))).otherwise(python_float_text(x))
+
+
 def python_float_text(x: Column) -> Column:
     """Text of a double as Python's ``repr(float)`` prints it (60000.0, 1e+16, 1e-05, nan, inf).
 

@@ -16,7 +16,7 @@ from spotgrid.functions.jsonv import (
     ARRAY, BOOLEAN, MISSING, NULL, NUMBER, STRING, as_map, as_number, canonical_text, evaluate_once, fk, fx,
     is_object_text, number_of, parse, text_of, value_kind, with_fields,
 )
-from spotgrid.functions.numbers import python_float_text
+from spotgrid.functions.numbers import decimal_text
 from spotgrid.functions.text import clean_area, strip_space
 from spotgrid.functions.time import hours_between, parse_hour_text
 from spotgrid.operators.records import FACT_KEYS, add_drop_reason, cleaned_json, project_by_topic, unwrap_fields
@@ -161,7 +161,7 @@ def validation_reason(topic: Column, is_object: Column) -> Column:
         .when(missing.isNotNull(), missing)
         .when(is_price & dkk.isNull(), F.lit("SpotPriceDKK is not a number"))
         .when(is_price & out_of_range,
-              F.concat(F.lit("SpotPriceDKK out of range: "), python_float_text(dkk)))
+              F.concat(F.lit("SpotPriceDKK out of range: "), decimal_text(dkk)))
     )
 
 
@@ -195,7 +195,7 @@ def check_messages(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     out = evaluate_once(dec.select(*MESSAGE_KEY, "broker_ts", "value", *keep, "v", "is_object", "reason", *hashed))
     # the id is derived after the evaluation point, so reports that do not
     # need it (reason summaries) prune it away
-    sid = F.when(F.col("reason").isNull(), stable_event_id(F.col("topic"), prefix="_"))
+    sid = F.when(F.col("reason").isNull(), stable_event_id(F.col("topic"), F.col("value"), prefix="_"))
     return out.select(*MESSAGE_KEY, "broker_ts", "value", *keep, "v", "is_object", "reason", sid.alias("stable_id"))
 
 
@@ -274,7 +274,7 @@ def stable_ids(msgs: DataFrame) -> DataFrame:
     """Content id of every distinct message that is a valid JSON object, on any topic."""
     dec = decode(distinct_messages(msgs)).where(F.col("is_object"))
     dec = with_fields(dec, "v", HASHED_KEYS)
-    return dec.select(*MESSAGE_KEY, stable_event_id(F.col("topic"), prefix="_").alias("stable_id"))
+    return dec.select(*MESSAGE_KEY, stable_event_id(F.col("topic"), F.col("value"), prefix="_").alias("stable_id"))
 
 
 def stable_id_collisions(validated: DataFrame) -> DataFrame:
@@ -399,7 +399,7 @@ def merge_price_hours(current: DataFrame | None, updates: DataFrame) -> DataFram
 
     Both inputs are (area, hour, win, versions); the result has the same
     shape, so merges chain.  Merging the input in any split and order gives
-    the same table.
+    the same table, if each message is in one of the updates only.
     """
     both = updates if current is None else current.unionByName(updates)
     return both.groupBy("area", "hour").agg(F.max("win").alias("win"), F.sum("versions").alias("versions"))

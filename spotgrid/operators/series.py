@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from spotgrid.functions.time import utc_date, utc_hour
 
 
+#: Share of the volumes added up that rounding can leave of a total of 0.
+_ROUNDING = 1e-12
+
 
 def _valid(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -38,15 +41,19 @@ def intraday_price_volatility(facts: DataFrame) -> DataFrame:
 
 
 def production_mix_share(facts: DataFrame) -> DataFrame:
-    """Production per (day, area, type) and its share of the (day, area) total (null when the total is 0)."""
+    """Production per (day, area, type) and its share of the (day, area) total.
+
+    The share is null when the total is 0, up to the rounding of adding volumes that cancel out.
+    """
     rows = facts.where(_valid("production_mwh") & _located() & F.col("production_type").isNotNull())
     by_type = rows.groupBy(
         utc_date(F.col("timestamp")).alias("date"), F.col("price_area").alias("area"), "production_type"
-    ).agg(F.sum("production_mwh").alias("production_mwh"))
-    total = F.sum("production_mwh").over(Window.partitionBy("date", "area"))
+    ).agg(F.sum("production_mwh").alias("production_mwh"), F.sum(F.abs("production_mwh")).alias("_volume"))
+    of_day = Window.partitionBy("date", "area")
+    total, volume = F.sum("production_mwh").over(of_day), F.sum("_volume").over(of_day)
     return by_type.select(
         "date", "area", "production_type", "production_mwh",
-        F.when(total != 0, F.col("production_mwh") / total).alias("share"),
+        F.when(F.abs(total) > _ROUNDING * volume, F.col("production_mwh") / total).alias("share"),
     )
 
 
@@ -188,12 +195,14 @@ GROUP BY 1, 2"""
 
 PRODUCTION_MIX_SHARE_SQL = f"""
 WITH t AS (
-  SELECT {_UTC_DATE} AS date, price_area AS area, production_type, SUM(production_mwh) AS production_mwh
+  SELECT {_UTC_DATE} AS date, price_area AS area, production_type, SUM(production_mwh) AS production_mwh,
+         SUM(ABS(production_mwh)) AS volume
   FROM market_records
   WHERE {_OK.format(c='production_mwh')} AND {_LOC} AND production_type IS NOT NULL
   GROUP BY 1, 2, 3)
 SELECT date, area, production_type, production_mwh,
-       CASE WHEN SUM(production_mwh) OVER (PARTITION BY date, area) <> 0
+       CASE WHEN ABS(SUM(production_mwh) OVER (PARTITION BY date, area))
+                 > {_ROUNDING} * SUM(volume) OVER (PARTITION BY date, area)
             THEN production_mwh / SUM(production_mwh) OVER (PARTITION BY date, area) END AS share
 FROM t"""
 
@@ -303,25 +312,22 @@ SELECT area, production_type, timezone('UTC', MIN(h)) AS first_hour, timezone('U
 FROM t GROUP BY area, production_type"""
 
 
-_LOCAL_HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+#: Time zone of the delivery days.
+LOCAL_ZONE = "Europe/Copenhagen"
 
 
 def peak_offpeak_price(facts: DataFrame, peak_start: int = 8, peak_end: int = 20) -> DataFrame:
     """Per local delivery day and area: mean price in the peak block and outside it, and the premium.
 
-    The local hour is the payload's ``HourDK`` (Danish local time, so daylight
-    saving is already applied); the peak block is Monday to Friday,
-    ``peak_start`` to ``peak_end`` local time, the usual base/peak product
-    split.  Rows without a readable ``HourDK`` are left out; NaN prices too.
+    Local time is Danish time with its daylight saving, derived from the event
+    time; the peak block is Monday to Friday, ``peak_start`` to ``peak_end``
+    local time, the usual base/peak product split.  Rows without a time are left
+    out, and NaN prices too.
     """
-    local = F.get_json_object(F.col("payload"), "$.HourDK")
-    rows = facts.where(_valid("spot_price_eur") & F.col("price_area").isNotNull()).select(
-        F.col("price_area").alias("area"), "spot_price_eur", local.alias("_local"))
-    rows = rows.where(F.col("_local").rlike(_LOCAL_HOUR_TEXT)).select(
-        "area", "spot_price_eur",
-        F.try_to_date(F.substring("_local", 1, 10), "yyyy-MM-dd").alias("date"),
-        F.substring("_local", 12, 2).cast("int").alias("_hour"),
-    ).where(F.col("date").isNotNull())
+    local = F.from_utc_timestamp("timestamp", LOCAL_ZONE)
+    rows = facts.where(_valid("spot_price_eur") & _located()).select(
+        F.col("price_area").alias("area"), "spot_price_eur", utc_date(local).alias("date"),
+        F.floor(F.pmod(F.unix_micros(local), F.lit(86_400_000_000)) / 3_600_000_000).alias("_hour"))
     weekday = F.dayofweek("date").between(2, 6)
     peak = weekday & (F.col("_hour") >= peak_start) & (F.col("_hour") < peak_end)
     p = F.col("spot_price_eur")
@@ -332,16 +338,11 @@ def peak_offpeak_price(facts: DataFrame, peak_start: int = 8, peak_end: int = 20
     return g.select("*", (F.col("peak_avg_price") - F.col("offpeak_avg_price")).alias("peak_premium"))
 
 
-PEAK_OFFPEAK_PRICE_SQL = """
-WITH r AS (
-  SELECT price_area AS area, spot_price_eur, json_extract_string(payload, '$.HourDK') AS l
-  FROM market_records
-  WHERE spot_price_eur IS NOT NULL AND NOT isnan(spot_price_eur) AND price_area IS NOT NULL),
-d AS (
-  SELECT area, spot_price_eur, TRY_CAST(substr(l, 1, 10) AS DATE) AS date,
-         CAST(substr(l, 12, 2) AS INTEGER) AS h
-  FROM r WHERE regexp_full_match(l, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')),
-p AS (SELECT *, isodow(date) <= 5 AND h >= 8 AND h < 20 AS peak FROM d WHERE date IS NOT NULL)
+PEAK_OFFPEAK_PRICE_SQL = f"""
+WITH l AS (
+  SELECT price_area AS area, spot_price_eur, timezone('{LOCAL_ZONE}', timestamp) AS t
+  FROM market_records WHERE {_OK.format(c='spot_price_eur')} AND {_LOC}),
+p AS (SELECT area, spot_price_eur, CAST(t AS DATE) AS date, isodow(t) <= 5 AND hour(t) >= 8 AND hour(t) < 20 AS peak FROM l)
 SELECT date, area, COUNT(*) FILTER (WHERE peak) AS n_peak,
        AVG(spot_price_eur) FILTER (WHERE peak) AS peak_avg_price,
        COUNT(*) FILTER (WHERE NOT peak) AS n_offpeak,

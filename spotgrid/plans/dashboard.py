@@ -18,6 +18,8 @@ def dashboard_refresh_job(
 ) -> DataFrame:
     """Write the six dashboard tables under ``out_dir`` (a new folder) and return the market signal.
 
+    ``<out_dir>-reports`` holds each table as CSV under its report headings.
+
     Each refresh writes a new folder; existing tables are never replaced, so
     readers of an earlier refresh are not disturbed.
 
@@ -40,4 +42,7 @@ def dashboard_refresh_job(
     daily = spark.read.parquet(f"{out_dir}/daily_price_production")
     D.total_production_by_area(daily).write.mode("errorifexists").parquet(f"{out_dir}/total_production_by_area")
     D.market_signal(daily).write.mode("errorifexists").parquet(f"{out_dir}/market_signal")
+    for name in TABLES:  # the same tables for people: small CSV files under the report headings
+        labelled = D.report_labels(spark.read.parquet(f"{out_dir}/{name}"))
+        labelled.coalesce(1).write.option("header", True).csv(f"{out_dir}-reports/{name}")
     return spark.read.parquet(f"{out_dir}/market_signal")

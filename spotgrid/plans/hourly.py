@@ -27,15 +27,16 @@ def _next_free_id(spark: SparkSession, table_dir: str) -> int:
     """First id no earlier load has used or reserved.
 
     The load ledger (``<table>/_loads``, ignored when the table is read) holds
-    one small row per load, so this never scans the table itself; only a
-    table loaded before the ledger existed is scanned once, for its ids.
+    one small row per load.  Ids beyond what it names, from a load that used more
+    than it reserved or from before the ledger existed, are looked up in the
+    table, where Parquet statistics skip all others.
     """
     ledger = f"{table_dir}/_loads"
-    if _exists(spark, ledger):
-        return int(spark.read.parquet(ledger).agg(F.max("next_id")).first()[0])
+    start = int(spark.read.parquet(ledger).agg(F.max("next_id")).first()[0]) if _exists(spark, ledger) else 1
     if _exists(spark, table_dir):
-        return int(spark.read.parquet(table_dir).agg(F.max("id")).first()[0] or 0) + 1
-    return 1
+        beyond = spark.read.parquet(table_dir).where(F.col("id") >= start).agg(F.max("id")).first()[0]
+        start = start if beyond is None else int(beyond) + 1
+    return start
 
 
 def hourly_table_load_job(
@@ -68,7 +69,7 @@ def hourly_table_load_job(
     )
     loaded.write.mode("append").parquet(table_dir)
     quarantine.withColumn("quarantined_at", F.lit(load_time)).write.mode("append").parquet(quarantine_dir)
-    return spark.read.parquet(table_dir).where((F.col("id") >= start) & (F.col("id") < stop))
+    return spark.read.parquet(table_dir).where(F.col("id") >= start)
 
 
 def hourly_reload_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ VALIDATION_CASES = [
     ("elspot_topic", _with(SpotPriceDKK=" 12.5 "), None),
     ("elspot_topic", _with(SpotPriceDKK=True), None),
     ("elspot_topic", _with(SpotPriceDKK=60000), "SpotPriceDKK out of range: 60000.0"),
-    ("elspot_topic", _with(SpotPriceDKK="1e20"), "SpotPriceDKK out of range: 1e+20"),
+    ("elspot_topic", _with(SpotPriceDKK="1e20"), "SpotPriceDKK out of range: 100000000000000000000.0"),
     ("elspot_topic", _with(SpotPriceDKK=0, PriceArea=""), "Missing field: PriceArea"),
     ("elspot_topic", _with(SpotPriceDKK=0, PriceArea=0), None),
     ("declaration_topic", json.dumps({"PriceArea": "DK1", "HourUTC": "x", "Production_MWh": -1}), None),
@@ -231,3 +231,34 @@ def test_accepted_rows_store_dkk_as_number(spark):
     assert json.loads(rows[1].payload)["SpotPriceDKK"] == 1.0
     assert rows[2].production_mwh == 7.0 and rows[2].spot_price_dkk is None
     assert rows[0].event_id == "9522570d79608ca8e77270a25da8d32299a123a504e60e6f532f9525fb1683fc"
+
+
+def test_content_ids_of_nested_and_control_values(spark):
+    # Made-up records whose hashed fields hold objects, lists and control characters.
+    values = [{"b": 1, "a": [2.5, 1e20, True, None]}, ["x\u0001y\u001f", "it's", 'say "no"', "\\u0001 \b\f\n\t"], "\u0001", {"é": {"z": {}, "y": []}}]
+    records = [{"PriceArea": v, "HourUTC": None, "HourDK": [v]} for v in values]
+    df = _msgs(spark, [("elspot_topic", json.dumps(r)) for r in records])
+    found = {r.offset: r.stable_id for r in MS.stable_ids(df).collect()}
+    assert found == {i: pyref.content_id("elspot_topic", r) for i, r in enumerate(records)}
+
+
+def test_range_message_has_all_digits(spark):
+    df = _msgs(spark, [("elspot_topic", _with(SpotPriceDKK=x)) for x in (60000, 1e20, -7e3, 50000.5, float(2**60))])
+    found = {r.offset: r.reason.split(": ")[1] for r in MS.validate_messages(df).collect()}
+    assert found == {0: "60000.0", 1: "100000000000000000000.0", 2: "-7000.0", 3: "50000.5", 4: "1152921504606846980.0"}
+
+
+def test_redelivered_messages_count_once_in_later_merges(spark, odd, tmp_path):
+    msgs, table = read_topic_messages(spark, odd), str(tmp_path / "table")
+    for i, part in enumerate([msgs.where("offset % 2 = 0"), msgs.where("offset % 3 = 0"), msgs]):
+        part.write.parquet(str(tmp_path / f"in{i}/topic_messages.parquet"))
+        merged = MJ.price_hour_upsert_job(spark, str(tmp_path / f"in{i}"), table)
+    assert_same_rows(spark_rows(merged), spark_rows(MJ.price_hour_upsert_job(spark, odd)))
+
+
+def test_messages_without_a_key_are_kept_apart(spark, tmp_path):
+    rows = [("elspot_topic", 0, None, None, '{"PriceArea": "DK%d"}' % i) for i in range(3)]  # made-up messages
+    for i, part in enumerate([rows[:2], rows]):
+        spark.createDataFrame(part, TOPIC_MESSAGES).write.parquet(str(tmp_path / f"in{i}/topic_messages.parquet"))
+        out = MJ.validated_ingest_job(spark, str(tmp_path / f"in{i}"), str(tmp_path / "out"))
+    assert out.count() == 3

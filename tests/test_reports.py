@@ -1,11 +1,14 @@
 """Newest rows, top-k and time-series reports against DuckDB SQL of the same result."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from spotgrid.operators import latest as L
 from spotgrid.operators import series as S
 from spotgrid.plans import reports as R
+from spotgrid.schemas import MARKET_RECORDS
 from spotgrid.sources.tables import read_market_records
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -80,3 +83,11 @@ def test_top_k_plan_limits_before_shuffle(spark, sf001):
 def test_latest_plan_is_take_ordered(spark, sf001):
     plan = R.latest_prices_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_totals_that_cancel_out_have_no_shares(spark):
+    when = dt.datetime(2024, 3, 1)
+    rows = [(f"e{i}", when, "declaration_topic", "DK1", t, v, None, None, "{}", when)
+            for i, (t, v) in enumerate([("Wind", 0.1), ("Solar", 0.2), ("Hydro", -0.3)])]  # made-up volumes
+    found = S.production_mix_share(spark.createDataFrame(rows, MARKET_RECORDS)).collect()
+    assert [r.share for r in found] == [None] * 3
