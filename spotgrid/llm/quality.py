@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,9 +166,10 @@ def text_losses(texts: list[str], known: pd.Index, loss: np.ndarray) -> np.ndarr
 
 def losses_in_place(docs: DataFrame, chances: DataFrame) -> DataFrame:
     """Losses of all documents, with the whole table of probabilities at hand in every worker."""
-    table = chances.select("lang", "run", "p").toPandas()
+    table = chances.select("lang", "run", "p").toArrow()
+    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in pc.unique(table["lang"]).to_pylist()}
     shared = docs.sparkSession.sparkContext.broadcast({
-        lang: (part["run"].to_numpy(), -np.log(part["p"].to_numpy())) for lang, part in table.groupby("lang")})
+        lang: (part["run"].to_numpy(), -np.log(part["p"].to_numpy())) for lang, part in parts.items()})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, pd.Index] = {}
