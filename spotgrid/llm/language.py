@@ -39,6 +39,8 @@ PIECE = 10
 RARE = 1e-7
 START = "▁"
 REMEMBERED = 250_000
+#: Words scored in one go; a word takes about a kilobyte while it is scored.
+TOGETHER = 10_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,8 +129,11 @@ class Model:
         return Lattice.build(runs, self.vocabulary, self.numbers)
 
     def log_likelihoods(self, runs: list[str]) -> np.ndarray:
-        lattice = self.lattice(runs)
-        return np.log(lattice.likelihoods(self.probabilities)[lattice.first + lattice.sizes])
+        found = [np.zeros((0, len(self.languages)))]
+        for first in range(0, len(runs), TOGETHER):
+            lattice = self.lattice(runs[first:first + TOGETHER])
+            found.append(np.log(lattice.likelihoods(self.probabilities)[lattice.first + lattice.sizes]))
+        return np.concatenate(found)
 
 
 def untrained(pieces: list[str], languages: list[str]) -> Model:
