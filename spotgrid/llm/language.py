@@ -27,11 +27,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 PER_LANGUAGE = 1500
+#: Parts of a language that are ranked on their own when the fit chooses its documents.
+BUCKETS = 64
 ROUNDS = 3
 LONGEST = 32
 #: Longest piece, in letters, and the probability of a letter outside the vocabulary.
@@ -41,6 +44,8 @@ START = "▁"
 REMEMBERED = 250_000
 #: Words scored in one go; a word takes about a kilobyte while it is scored.
 TOGETHER = 10_000
+#: Documents turned into Python texts at a time.
+TEXTS = 500
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,9 +160,13 @@ def fit(
     rounds: int = ROUNDS,
 ) -> Model:
     """Piece probabilities of every ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``)."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("lang is not null").select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    chosen = chosen.where(F.col("place") <= per_language).select("doc_id", "lang").distinct()
+    chosen = labelled.where("lang is not null").select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("key"), F.pmod(F.xxhash64("doc_id", F.lit("bucket")), F.lit(BUCKETS)).alias("bucket"))
+    # The first of each bucket, then the first of those: no task ranks a whole language.
+    for scope in (["lang", "bucket"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*scope).orderBy("key", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = chosen.select("doc_id", "lang").distinct()
     texts = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,14 +211,14 @@ def fit(
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, the most likely language ``lang_pred`` and its posterior ``score`` for every whole text."""
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         scores = np.zeros((0, len(model.languages)))
         lettered = np.zeros(0, bool)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
-                stretches = [(t or "").split() for t in part["text"]]
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
+                stretches = [(t or "").split() for t in part.column("text").to_pylist()]
                 if len(known) > REMEMBERED:
                     known.clear()
                     scores, lettered = scores[:0], lettered[:0]
@@ -233,8 +242,10 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                     best = int(total.argmax())
                     names.append(model.languages[best])
                     sure.append(float(1 / np.exp(total - total[best]).sum()))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "lang_pred": names, "score": sure})
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(sure, pa.float64())],
+                    ["doc_id", "lang_pred", "score"])
 
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return docs.select("doc_id", "text").mapInPandas(label, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
