@@ -139,3 +139,25 @@ def compact_facts(facts: DataFrame) -> DataFrame:
     kept = facts.select("source", F.sha2(record, 256).alias("record"), best.alias("best")).groupBy("source", "record").agg(
         F.min("best").alias("best"), F.count("*").alias("n_copies"))
     return kept.select("best.row.*", "n_copies")
+
+
+def reprocess_facts(facts: DataFrame) -> DataFrame:
+    """Fact rows with their typed columns derived anew from the stored payload.
+
+    The payload is unwrapped and cleaned as the producer does and mapped by
+    topic.  ``outcome`` is ``repaired`` where that changes a column and
+    ``unchanged`` where it doesn't; rows whose payload is no valid JSON object,
+    or which the cleaner drops, are ``left`` as stored.
+    """
+    rows = facts.select(*facts.columns, unwrap_fields(parse(F.col("payload"))).alias("_r"))
+    rows = add_drop_reason(rows, "_r", "_dropped_by").select(*facts.columns, "_r", "_dropped_by")
+    new = project_by_topic(F.col("source")) | {"price_area": clean_area(text_of("PriceArea"))}
+    rows = with_fields(rows, "_r", FACT_KEYS).select(
+        *facts.columns, F.col("_dropped_by").isNull().alias("_kept"), *(c.alias(f"_new_{name}") for name, c in new.items()))
+    same = F.lit(True)
+    for name in new:
+        same = same & F.col(f"_new_{name}").eqNullSafe(F.col(name))
+    outcome = F.when(~F.col("_kept"), "left").when(same, "unchanged").otherwise("repaired")
+    return evaluate_once(rows).select(
+        *(F.when(F.col("_kept"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in facts.columns),
+        outcome.alias("outcome"))

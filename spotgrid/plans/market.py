@@ -100,3 +100,9 @@ def monthly_market_signal_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def price_production_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area correlation of daily price and daily production."""
     return D.price_production_correlation(read_market_records(spark, tables_dir))
+
+
+def signal_backtest_job(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Prices before and after every past decision of the market signal."""
+    daily = D.daily_price_production(read_market_records(spark, tables_dir), months=None, ordered=False)
+    return D.signal_backtest(daily, horizon_days)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid.operators import areas as A
 from spotgrid.operators import latest as L
+from spotgrid.operators import production as P
 from spotgrid.operators import series as S
 from spotgrid.operators.forecast import price_forecast, price_forecast_backtest, production_forecast
 from spotgrid.sources.tables import read_market_records
@@ -129,3 +130,13 @@ def area_daily_price_range_rank_job(spark: SparkSession, tables_dir: str) -> Dat
 def price_forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean absolute error of the price forecast and of a naive one, per area."""
     return price_forecast_backtest(_facts(spark, tables_dir))
+
+
+def capture_price_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted price that each production type earned per month and area."""
+    return P.capture_price_by_type(_facts(spark, tables_dir))
+
+
+def production_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One production figure per hour, area, type and allocation method."""
+    return P.production_settlement(_facts(spark, tables_dir))
