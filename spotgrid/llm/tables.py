@@ -9,12 +9,19 @@ from spotgrid.session import run_dir
 
 #: Most rows of a few columns sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Most bytes of rows that go to a Python worker at once.
+BATCH_BYTES = "8m"
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in small batches, so that long texts don't fill the executors' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write to a new folder in the shared checkpoint folder and read it back."""
     spark = df.sparkSession
