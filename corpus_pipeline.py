@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.llm import decontaminate, language, neardup, packing, quality, tokens
-from spotgrid.llm.tables import read, small_side, stored
+from spotgrid.llm.tables import bound_batches, read, small_side, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any language; fill in a missing ``lang``."""
+    bound_batches(spark)
     pieces = language.read_pieces(language.default_vocabulary())
     model = language.fit(docs, pieces, lambda df: stored(df, "language-words"))
     found = stored(language.predict(docs, model), "languages")
@@ -36,24 +37,28 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
+    bound_batches(spark)
     trusted = read(spark, tables, "labels").where("quality = 1")
     return _without(docs, quality.judge(docs, trusted, lambda df: stored(df, "quality")).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     found = neardup.near_duplicates(docs, lambda df: stored(df, "near-duplicates"))
     return _without(docs, found.where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    bound_batches(spark)
     benchmark = read(spark, tables, "benchmark")
     return _without(docs, decontaminate.contaminated(docs, benchmark, lambda df: stored(df, "decontamination")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of all remaining documents with their place in training sequences."""
+    bound_batches(spark)
     return packing.pack(docs, tokens.default_tokenizer())
 
 
