@@ -3,9 +3,11 @@
 A tree builder closes tags that the markup leaves open (paragraphs, list items,
 table parts, the head), then a renderer walks the tree.  Blocks start new
 lines, paragraphs, headings, lists and tables keep a blank line around them,
-list items get bullets or numbers, and table cells are padded to columns.
-Scripts, styles, the head and everything hidden by attribute or inline style
-are left out; navigation and footers are visible text and stay.
+list items get their bullets or numbers, and table cells are padded to columns,
+also beside and below cells that span several.  Scripts, styles, the head and
+everything hidden by attribute or inline style are left out, but for parts that
+a hidden element makes visible again; navigation and footers are visible text
+and stay.
 
 Edge cases: null, empty and text-free pages give an empty text; plain text
 without tags is kept; markup nested thousands deep is fine; repeated rows are
@@ -15,8 +17,10 @@ rendered separately; an empty table gives no rows.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,7 +43,9 @@ PARAGRAPH_ENDS = BLOCKS - {"td", "th", "tr", "html", "body", "caption", "thead",
 CELLS = ("td", "th")
 #: Columns wider than this are not padded.
 WIDEST = 60
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_REMOVED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -49,9 +55,18 @@ class Node:
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes, self.children = tag, attributes, []
 
-    def visible(self) -> bool:
+    def rendered(self) -> bool:
         own = self.attributes
-        return self.tag not in UNSEEN and "hidden" not in own and not _HIDDEN.search(own.get("style") or "")
+        return self.tag not in UNSEEN and "hidden" not in own and not _REMOVED.search(own.get("style") or "")
+
+    def visible(self, around: bool) -> bool:
+        """Whether its text shows, inside an element whose text does or doesn't."""
+        found = _VISIBILITY.findall(self.attributes.get("style") or "")
+        return found[-1].lower() == "visible" if found else around
+
+    def number(self, name: str, default: int) -> int:
+        found = _NUMBER.match(self.attributes.get(name) or "")
+        return int(found[1]) if found else default
 
 
 class TreeBuilder(HTMLParser):
@@ -132,19 +147,52 @@ class Sheet:
         return self.lines
 
 
-def table_lines(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, padded to columns."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(len, cell)])
-    lines = []
+@dataclass
+class Cell:
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """First column of every cell, beside the cells that reach down from rows above."""
+    found, above = [], {}
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c.ljust(w if w <= WIDEST else 0) for c, w in zip(cells, widths)).rstrip())
-    return lines
+        at, here = 0, []
+        for cell in row:
+            while at in above:
+                at = above[at][0]
+            here.append((at, cell))
+            at += cell.columns
+        above = {begin: (end, left - 1) for begin, (end, left) in above.items() if left > 1}
+        above |= {begin: (begin + cell.columns, cell.rows - 1) for begin, cell in here if cell.rows > 1}
+        found.append(here)
+    return found
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells padded to columns."""
+    grid = placed(rows)
+    starts = sorted({at for row in grid for at, _ in row})
+    spans = [[(bisect_left(starts, at), bisect_left(starts, at + cell.columns), cell.lines) for at, cell in row] for row in grid]
+    widths = [0] * len(starts)
+    for first, end, lines in (s for row in spans for s in row if s[1] - s[0] == 1):
+        widths[first] = max([widths[first], *map(len, lines)])
+    for first, end, lines in (s for row in spans for s in row if s[1] - s[0] > 1):
+        wider = widths[end - 1] + max(map(len, lines), default=0) - sum(widths[first:end]) - 2 * (end - first - 1)
+        if widths[end - 1] < wider <= WIDEST:
+            widths[end - 1] = wider
+    widths = [w if w <= WIDEST else 0 for w in widths]
+    found = []
+    for row in spans:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, at = [], 0
+            for first, end, lines in row:
+                parts += [" " * w for w in widths[at:first]]
+                parts.append((lines[k] if k < len(lines) else "").ljust(sum(widths[first:end]) + 2 * (end - first - 1)))
+                at = end
+            found.append("  ".join(parts).rstrip())
+    return found
 
 
 def visible_text(html: str | None) -> str:
@@ -154,11 +202,13 @@ def visible_text(html: str | None) -> str:
     builder.close()
     sheets, tables, numbers = [Sheet()], [], []
     walk: list[tuple[Node | str, bool]] = [(builder.root, False)]
-    preserved = 0
+    preserved, shown = 0, [True]
     while walk:
         node, leaving = walk.pop()
         sheet = sheets[-1]
         if isinstance(node, str):
+            if not shown[-1]:
+                continue
             if preserved:
                 first, *rest = node.split("\n")
                 sheet.line.append(first)
@@ -170,17 +220,19 @@ def visible_text(html: str | None) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if not node.visible():
+            if not node.rendered():
                 continue
             if tag == "br":
-                sheet.end_line(keep=True)
+                if shown[-1]:
+                    sheet.end_line(keep=True)
                 continue
+            shown.append(node.visible(shown[-1]))
             if tag in BLOCKS:
                 sheet.end_line()
                 sheet.blank |= tag in SPACED
             preserved += tag == "pre"
             if tag in ("ul", "ol"):
-                numbers.append(0 if tag == "ol" else None)
+                numbers.append(node.number("start", 1) - 1 if tag == "ol" else None)
                 sheet.blank &= len(numbers) == 1
             elif tag == "table":
                 tables.append([])
@@ -191,20 +243,22 @@ def visible_text(html: str | None) -> str:
             walk.append((node, True))
             walk += [(child, False) for child in reversed(node.children)]
             continue
+        shown.pop()
         if tag == "li" or tag in CELLS and tables:
             lines = sheets.pop().finished()
             sheet = sheets[-1]
             if tag == "li":
                 mark = "- "
                 if numbers and numbers[-1] is not None:
-                    numbers[-1] += 1
+                    numbers[-1] = node.number("value", numbers[-1] + 1)
                     mark = f"{numbers[-1]}. "
                 if lines:
                     sheet.add([(mark if not i else " " * len(mark)) + x if x else "" for i, x in enumerate(lines)])
             else:
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1].append(lines)
+                columns, below = (max(1, min(node.number(n, 1), 1000)) for n in ("colspan", "rowspan"))
+                tables[-1][-1].append(Cell(lines, columns, below))
         elif tag in BLOCKS:
             sheet.end_line()
         preserved -= tag == "pre"
