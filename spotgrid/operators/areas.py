@@ -33,8 +33,11 @@ def area_price_correlation(facts: DataFrame) -> DataFrame:
         return F.max(x) - F.min(x) > ROUNDING * F.max(F.abs(x))
 
     found = pairs.groupBy(F.col("a.area").alias("area_a"), F.col("b.area").alias("area_b")).agg(
-        F.count("*").alias("n_hours"), F.corr(a, b).alias("r"), (varies(a) & varies(b)).alias("varied"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))
+        F.count("*").alias("n_hours"), F.covar_pop(a, b).alias("together"), F.stddev_pop(a).alias("spread_a"),
+        F.stddev_pop(b).alias("spread_b"), (varies(a) & varies(b)).alias("varied"))
+    # Equal prices have no spread; ``corr`` would end the job with a division by zero.
+    r = F.try_divide("together", F.col("spread_a") * F.col("spread_b"))
+    bounded = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return found.select("area_a", "area_b", "n_hours", F.when((F.col("n_hours") >= 3) & F.col("varied"), bounded).alias("correlation"))
 
 

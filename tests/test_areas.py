@@ -49,6 +49,12 @@ def test_correlation_of_constant_scaled_and_odd_prices(spark):
     assert found["A", "C"][1] is not None and len(found) == 10
 
 
+def test_correlation_of_exactly_equal_prices_is_null(spark):
+    rows = [(h, "A", float(h * h)) for h in range(4)] + [(h, "B", 5.0) for h in range(4)] + [(h, "C", 5.0) for h in range(2)]
+    found = {(r.area_a, r.area_b): (r.n_hours, r.correlation) for r in A.area_price_correlation(prices(spark, rows)).collect()}
+    assert found == {("A", "B"): (4, None), ("A", "C"): (2, None), ("B", "C"): (2, None)}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_range_rank_matches_sql(spark, folder, request):
     tables = request.getfixturevalue(folder)
