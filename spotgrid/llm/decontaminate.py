@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.llm import words
+from spotgrid.llm.tables import releasing
 
 #: Items that share one latent space, and its dimensions.
 ITEMS = 200
@@ -100,6 +101,7 @@ def document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[int, np
     """Documents in all, and with each benchmark word."""
     size = len(benchmark.vocabulary)
 
+    @releasing
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(size + 1, np.int64)
         for batch in batches:
@@ -140,6 +142,7 @@ def passages(docs: DataFrame, groups: list[Benchmark], weights: np.ndarray) -> D
     cuts = [(group.stride, *rare_words(group, weights)) for group in groups]
     benchmark = groups[0].part(np.arange(0))
 
+    @releasing
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
@@ -202,6 +205,7 @@ def latent_space(held: DataFrame, items: np.ndarray, weights: np.ndarray, seed:
     rank = max(1, min(RANK, len(weights)) - len(items))
     probes = np.random.default_rng(seed).normal(size=(len(weights), rank)).astype(np.float32)
 
+    @releasing
     def product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(weights), rank), np.float32)
         for batch in batches:
@@ -246,6 +250,7 @@ def search(held: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFr
     space = latent_space(held, rows, weights)
     latent, least = unit(rows @ space), least_projections(items, weights)
 
+    @releasing
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []

@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotgrid.llm.tables import releasing
+
 UNKNOWN = "und"
 PER_LANGUAGE = 1500
 #: Parts of a language that are ranked on their own when the fit chooses its documents.
@@ -169,6 +171,7 @@ def fit(
     chosen = chosen.select("doc_id", "lang").distinct()
     texts = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
 
+    @releasing
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, group in batch.groupby("lang"):
@@ -182,6 +185,7 @@ def fit(
     model = untrained(pieces, languages)
 
     for _ in range(rounds if languages else 0):
+        @releasing
         def expect(batches: Iterator[pd.DataFrame], model: Model = model) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 lattice = model.lattice(batch["run"].tolist())
@@ -211,6 +215,7 @@ def fit(
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, the most likely language ``lang_pred`` and its posterior ``score`` for every whole text."""
 
+    @releasing
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         scores = np.zeros((0, len(model.languages)))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm import words
 from spotgrid.llm.components import connected
-from spotgrid.llm.tables import small_side
+from spotgrid.llm.tables import releasing, small_side
 
 COORDINATES = 32
 #: Agreeing coordinates that make two sets candidates: four deviations below what 80 % similarity gives.
@@ -51,6 +51,7 @@ def _split(sets: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """Set size, a 128-bit print of the set and its MinHash signature per document."""
 
+    @releasing
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
@@ -139,6 +140,7 @@ def reach(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarra
 def candidate_links(postings: DataFrame, matches: int) -> DataFrame:
     """Links between sets that agree in enough coordinates, one per member of a list at most."""
 
+    @releasing
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["value", "low", "high"]):
             if len(group) > 1:
@@ -155,6 +157,7 @@ def candidate_links(postings: DataFrame, matches: int) -> DataFrame:
 def confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links within clusters whose full shingle sets are similar enough."""
 
+    @releasing
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["cluster", "low", "high"]):
             ids = group["id"].to_numpy()

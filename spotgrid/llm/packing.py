@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.llm import tokens
+from spotgrid.llm.tables import releasing
 
 SEQUENCE = 4096
 GROUP_CHARS = 4_000_000
@@ -30,6 +31,7 @@ PLACED = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long
 def cut(docs: DataFrame, spec: str, end_id: int, length: int, groups: int) -> DataFrame:
     """Tokenise each document and cut its ids into pieces of at most ``length``."""
 
+    @releasing
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with tokens.encoder(spec) as encoder:
             for batch in batches:

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.llm.tables import small_side
+from spotgrid.llm.tables import releasing, small_side
 
 ORDER = 4
 #: Characters fold into 16 bits, so a run fits one 64-bit number.
@@ -75,6 +75,7 @@ def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
 def blocks(docs: DataFrame, with_texts: bool) -> DataFrame:
     """Blocks of documents of one language: distinct runs, trusted counts and, if asked for, compressed texts."""
 
+    @releasing
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[tuple]] = {}
         sizes: dict[str, int] = {}
@@ -171,6 +172,7 @@ def losses_in_place(docs: DataFrame, chances: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast({
         lang: (part["run"].to_numpy(), -np.log(part["p"].to_numpy())) for lang, part in parts.items()})
 
+    @releasing
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, pd.Index] = {}
         for batch in batches:
@@ -189,6 +191,7 @@ def losses_in_place(docs: DataFrame, chances: DataFrame) -> DataFrame:
 def losses(blocks: DataFrame) -> DataFrame:
     """Losses of every document in blocks that carry their answers."""
 
+    @releasing
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():

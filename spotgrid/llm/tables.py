@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +38,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcasting if a count shows that it is small."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system; allocators keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU C library only
+        trim(0)
+
+
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a Python worker release its memory at the end of each task.
+
+    Workers outlive their tasks, and what they keep is missing to the executor's later steps.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        release_memory()
+
+    return run

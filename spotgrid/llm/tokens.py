@@ -16,6 +16,8 @@ from threading import Timer
 
 import numpy as np
 
+from spotgrid.llm.tables import release_memory
+
 #: Punctuation that never joins the word before it; an apostrophe can.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: First bytes of the combining marks that join Latin letters, U+0300 to U+036F.
@@ -115,6 +117,11 @@ _held: dict[str, Encoder] = {}
 _idle: list[Timer] = []
 
 
+def _let_go() -> None:
+    _held.clear()
+    release_memory()
+
+
 @contextmanager
 def encoder(spec: str) -> Iterator[Encoder]:
     """The worker's encoder for this tokenizer.
@@ -130,7 +137,7 @@ def encoder(spec: str) -> Iterator[Encoder]:
     try:
         yield found
     finally:
-        timer = Timer(IDLE_SECONDS, _held.clear)
+        timer = Timer(IDLE_SECONDS, _let_go)
         timer.daemon = True
         timer.start()
         _idle.append(timer)
