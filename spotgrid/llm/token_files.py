@@ -41,13 +41,19 @@ def pack_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     ids = ids.astype(np.uint64)
     total = len(ids)
-    left = (np.repeat(np.cumsum(lengths), lengths) - np.arange(total)).astype(np.int32)
-    count, selector = np.zeros(total, np.int8), np.full(total, ESCAPE, np.int8)
+    left = np.minimum(np.repeat(np.cumsum(lengths), lengths) - np.arange(total), LAYOUTS[0][0]).astype(np.uint8)
+    # The first layout wide enough for each id, then for each run of ids as long as a layout holds.
+    widest = np.zeros(total, np.uint8)
+    for _, bits in LAYOUTS:
+        widest += ids >= np.uint64(1 << bits)
+    count, selector, size = np.zeros(total, np.uint8), np.full(total, ESCAPE, np.uint8), 1
     for code in range(len(LAYOUTS) - 1, -1, -1):
-        n, bits = LAYOUTS[code]
-        wide = np.zeros(total + 1, np.int32)
-        np.cumsum(ids >= np.uint64(1 << bits), out=wide[1:])
-        fits = (wide[n:] == wide[:-n]) & (left[:max(0, total + 1 - n)] >= n)
+        n = LAYOUTS[code][0]
+        if n > total:
+            break
+        if n > size:  # two runs of the size before, which overlap or meet
+            widest, size = np.maximum(widest[:total - n + 1], widest[n - size:]), n
+        fits = (widest <= code) & (left[:total - n + 1] >= n)
         np.copyto(count[:len(fits)], n, where=fits)
         np.copyto(selector[:len(fits)], code, where=fits)
     step, starts, i = np.maximum(count, 1).tolist(), [], 0
@@ -61,9 +67,11 @@ def pack_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     words[place] = chosen.astype(np.uint64) << np.uint64(60)
     words[place[chosen == ESCAPE] + 1] = ids[starts[chosen == ESCAPE]]
     for code, (n, bits) in enumerate(LAYOUTS):
-        mine = chosen == code
-        for k in range(n if mine.any() else 0):
-            words[place[mine]] |= ids[starts[mine] + k] << np.uint64(k * bits)
+        mine = np.flatnonzero(chosen == code)
+        first, filled = starts[mine], words[place[mine]]
+        for k in range(n if len(mine) else 0):
+            filled |= ids[first + k] << np.uint64(k * bits)
+        words[place[mine]] = filled
     firsts = np.searchsorted(starts, np.cumsum(lengths) - lengths)
     return words, np.append(place, len(words))[firsts]
 
@@ -81,9 +89,10 @@ def unpack_words(words: np.ndarray) -> np.ndarray:
     begins = np.cumsum(counts) - counts
     ids = np.zeros(int(counts.sum()), np.uint64)
     for code, (n, bits) in enumerate(LAYOUTS):
-        mine = codes == code
-        for k in range(n if mine.any() else 0):
-            ids[begins[mine] + k] = (words[mine] >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
+        mine = np.flatnonzero(codes == code)
+        first, filled = begins[mine], words[mine]
+        for k in range(n if len(mine) else 0):
+            ids[first + k] = (filled >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
     escapes = np.flatnonzero(codes == ESCAPE)
     ids[begins[escapes]] = words[escapes + 1]
     return ids

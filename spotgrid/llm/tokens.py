@@ -46,6 +46,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(spec)
+        self._model = self._tokenizer.model
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
@@ -63,7 +64,7 @@ class Encoder:
         word = letters.lower()
         if not word.isascii():
             word = self._bytes.pre_tokenize_str(word)[0][0]
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(word)]).tobytes()
+        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
 
     def _learn(self, stretches: set[bytes]) -> None:
         """Encode stretches not met before; most are a word and perhaps punctuation."""

@@ -49,6 +49,23 @@ def test_words_round_trip(documents_ids):
         assert token_files.unpack_words(words[first:last]).tolist() == [*documents_ids[k], 1]
 
 
+def test_words_hold_as_many_ids_as_fit():
+    rng = np.random.default_rng(5)
+    ids = rng.integers(0, 2**63, 3000, dtype=np.uint64) >> rng.choice([0, 30, 44, 47, 55, 62, 63], 3000).repeat(9)[:3000].astype(np.uint64)
+    lengths = np.full(100, 30)
+    expected = []
+    for first in range(0, 3000, 30):
+        place = first
+        while place < first + 30:
+            fits = [(n, b) for n, b in token_files.LAYOUTS if place + n <= first + 30 and ids[place:place + n].max() < 1 << b]
+            n, bits = fits[0] if fits else (1, None)
+            code = token_files.LAYOUTS.index((n, bits)) if fits else token_files.ESCAPE
+            expected.append(code << 60 | sum(int(x) << k * bits for k, x in enumerate(ids[place:place + n])) if fits else code << 60)
+            expected += [] if fits else [int(ids[place])]
+            place += n
+    assert token_files.pack_words(ids, lengths)[0].tolist() == expected
+
+
 def test_token_files_hold_documents_in_order(spark):
     docs = documents(spark, ODD_TEXTS + [f"word {i}" for i in range(200)])
     path = tempfile.mkdtemp(prefix="token-files-") + "/blocks"
