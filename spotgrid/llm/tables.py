@@ -16,6 +16,8 @@ from spotgrid.session import run_dir
 BROADCAST_ROWS = 1_000_000
 #: Most bytes of rows that go to a Python worker at once.
 BATCH_BYTES = "8m"
+#: Rows that the Parquet reader decodes at once.
+BATCH_ROWS = 128
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,8 +25,9 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let the session send rows to Python in small batches, so that long texts don't fill the executors' memory."""
+    """Let the session read rows and send them to Python in small batches, so that long texts don't fill the executors' memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", BATCH_ROWS)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
